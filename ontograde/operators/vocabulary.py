@@ -173,9 +173,12 @@ def annotate_hits(texts: DataFrame, text_col: str, keys: Sequence[str],
     never matter; texts without tokens give no rows; long texts are matched whole.
     """
     toks = texts.select(*_keys(keys), tokens(F.col(text_col)).alias("term_tokens"))
+    # The outer form keeps Spark from inferring a non-empty-tokens filter and pushing it below
+    # the caller's aggregation, which would tokenise every raw cell as well as every text.
+    # Texts without tokens give one NULL token, which the inner join below drops.
     positions = toks.select(
         *_keys(keys), "term_tokens",
-        F.posexplode("term_tokens").alias("token_pos", "token"),
+        F.posexplode_outer("term_tokens").alias("token_pos", "token"),
     )
     starts = positions.join(
         vocab.first_tokens, positions["token"] == vocab.first_tokens["first_token"]

@@ -271,3 +271,119 @@ def profile_feed_batch(spark: SparkSession, tables_dir: str,
     prof.profile(spark, feed, SPECIMEN, t.vocab, store, [batch])
     counts = prof.output_row_counts(spark, store, SPECIMEN, feed.schema, [batch])
     return counts.select("output_name", "rows")
+
+
+# -- storing results -------------------------------------------------------------------------
+
+# Batches used by the storage jobs besides the profiled one (2026-03-01 and 2026-03-02, 02:00 UTC).
+FIRST_BATCH = "1772330400000"
+SECOND_BATCH = "1772416800000"
+
+
+def write_result_replace(spark: SparkSession, tables_dir: str,
+                         batch: str = EXAMPLE_BATCH, other: str = FIRST_BATCH) -> DataFrame:
+    """Stores dictionaries in a shared table, replacing per feed and batch.
+
+    Writes specimen_valid's dictionary of `batch` twice, visit_valid's once, then a non-empty and
+    an empty result for specimen_valid and `other`; returns the stored table: one copy of each
+    dictionary of `batch` and nothing for `other`.
+    """
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "dd_instance")
+    spec = t.dictionary(batch, SPECIMEN)
+    store.write("dd_instance", spec, SPECIMEN, [batch])
+    store.write("dd_instance", spec, SPECIMEN, [batch])
+    store.write("dd_instance", t.dictionary(batch, VISIT), VISIT, [batch])
+    store.write("dd_instance", t.dictionary(other, SPECIMEN), SPECIMEN, [other])
+    store.write("dd_instance", spec.limit(0), SPECIMEN, [other])
+    return store.read("dd_instance", dictionary.INSTANCE_SCHEMA)
+
+
+def write_no_match_table(spark: SparkSession, tables_dir: str,
+                         batch: str = EXAMPLE_BATCH) -> DataFrame:
+    """Stores a batch's no-match rows twice in a table of the feed's own schema; reads it back."""
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "no_match")
+    output = f"{SPECIMEN}_semantic_no_match"
+    for _ in range(2):
+        prof.profile(spark, t.feed(), SPECIMEN, t.vocab, store, [batch], outputs=[output])
+    return prof.stored_output(store, SPECIMEN, t.feed().schema, output)
+
+
+def read_result_history(spark: SparkSession, tables_dir: str,
+                        batches: tuple[str, ...] = (FIRST_BATCH, SECOND_BATCH, EXAMPLE_BATCH),
+                        batch: str | None = None) -> DataFrame:
+    """Stores the dictionaries of several batches, then reads the feed's whole history back
+    (or one batch of it)."""
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "history")
+    for b in batches:
+        store.write("dd_instance", t.dictionary(b), SPECIMEN, [b])
+    return store.read(
+        "dd_instance", dictionary.INSTANCE_SCHEMA, SPECIMEN, [batch] if batch else None
+    )
+
+
+def profile_append_mode(spark: SparkSession, tables_dir: str,
+                        batch: str = EXAMPLE_BATCH) -> DataFrame:
+    """Appends a batch's dictionary twice, as an append-only job would, and shows the doubled
+    ontology totals computed from the stored rows."""
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "append")
+    d = t.dictionary(batch)
+    for _ in range(2):
+        store.write("dd_instance", d, SPECIMEN, [batch], mode="append")
+    stored = store.read("dd_instance", dictionary.INSTANCE_SCHEMA, SPECIMEN, [batch])
+    return dominance.ontology_totals(stored).select("field_name", "ontology_uri", "total_sum")
+
+
+def rerun_batch_after_stop(spark: SparkSession, tables_dir: str, first: str = FIRST_BATCH,
+                           batch: str = EXAMPLE_BATCH) -> DataFrame:
+    """Profiles `first` fully; profiles `batch` but stops after writing part of its outputs
+    (some committed, one written but not committed); then runs `batch` again. Returns rows stored
+    per output and batch, which equal those of single clean runs."""
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "rerun")
+    feed = t.feed()
+    prof.profile(spark, feed, SPECIMEN, t.vocab, store, [first])
+    names = prof.output_names(SPECIMEN)
+    prof.profile(spark, feed, SPECIMEN, t.vocab, store, [batch], outputs=names[:2])
+    prof.profile(spark, feed, SPECIMEN, t.vocab, store, [batch], outputs=names[3:5], commit=False)
+    prof.profile(spark, feed, SPECIMEN, t.vocab, store, [batch])
+    return prof.output_row_counts(spark, store, SPECIMEN, feed.schema, [first, batch])
+
+
+def backfill_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles every batch of specimen_valid (resuming where a stopped run left off) and
+    returns the stored dominant ontology history."""
+    from ontograde.plans.backfill import backfill
+
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "backfill")
+    feed = t.feed()
+    backfill(spark, feed, SPECIMEN, t.vocab, store)
+    backfill(spark, feed, SPECIMEN, t.vocab, store)
+    return prof.stored_output(store, SPECIMEN, feed.schema, "dominant_ontology")
+
+
+def profile_all_feeds(spark: SparkSession, tables_dir: str, batch: str = EXAMPLE_BATCH) -> DataFrame:
+    """Profiles one batch of both feeds into shared tables; returns the stored dominant rows."""
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "feeds")
+    for name in FEEDS:
+        prof.profile(spark, t.feed(name), name, t.vocab, store, [batch])
+    return store.read("dominant_ontology", prof.DOMINANT_SCHEMA, batches=[batch])
+
+
+def incremental_term_annotations(spark: SparkSession, tables_dir: str,
+                                 batches_per_step: int = 10) -> DataFrame:
+    """Keeps a stored table of annotated value texts, adding each arriving step of batches'
+    unseen texts only. Merging k batches at once gives the same store as merging them one by
+    one, since a text's first batch is the earliest of the step that holds it."""
+    from ontograde.plans.backfill import incremental_terms
+
+    t = Tables(spark, tables_dir)
+    store = fresh_store(spark, "terms")
+    return incremental_terms(
+        spark, t.feed(), SPECIMEN, t.vocab, store, batches_per_step=batches_per_step
+    )
