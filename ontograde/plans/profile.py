@@ -115,18 +115,20 @@ def profile(
     outputs: Iterable[str] | None = None,
     commit: bool = True,
     batch_col: str = BATCH_COLUMN,
+    validate: bool = True,
 ) -> list[Staged]:
     """Profiles the given batches of a feed (all batches when None) into `store`.
 
     `scope` and `fallback` choose the indicator semantics (see `operators.indicators`). `outputs`
     limits which of the six tables are written; `commit=False` leaves the runs staged and
-    invisible. Returns the staged runs.
+    invisible. With `validate`, the request is checked before anything is written (see
+    `require_valid_request`). Returns the staged runs.
     """
-    if not feed_name:
-        raise ValueError("a feed name is required")
     if batches is None:
         batches = batch_ids(feed, batch_col)
     batches = list(batches)
+    if validate:
+        require_valid_request(spark, feed, feed_name, batches, batch_col)
     wanted = set(outputs) if outputs is not None else set(output_names(feed_name))
     specs = output_specs(feed_name, feed.schema, batch_col)
     no_match_t, valid_t, partial_t = [f"{feed_name}_{o}" for o in FEED_OUTPUTS]
@@ -197,3 +199,59 @@ def output_row_counts(spark: SparkSession, store: ResultStore, feed_name: str,
         c = c.select(F.lit(name).alias("output_name"), "ts", "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("check_name", T.StringType()),
+        T.StructField("passed", T.BooleanType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def request_checks(spark: SparkSession, feed: DataFrame, feed_name: str | None,
+                   batch: str | None, batch_col: str = BATCH_COLUMN) -> DataFrame:
+    """The checks of a profiling request: feed_named, batch_named, batch_column, batch_rows.
+
+    batch_rows counts the rows whose batch column equals the id exactly; it is the only check
+    that reads data, and it reads only the batch column.
+    """
+    field = next((f for f in feed.schema.fields if f.name == batch_col), None)
+    has_column = field is not None and isinstance(field.dataType, T.StringType)
+    named = [
+        ("feed_named", bool(feed_name), None),
+        ("batch_named", bool(batch), None),
+        ("batch_column", has_column, None),
+    ]
+    fixed = spark.createDataFrame(named, CHECK_SCHEMA)
+    if has_column and batch is not None:
+        counted = feed.where(qcol(batch_col) == batch).agg(F.count(F.lit(1)).alias("rows"))
+    else:
+        counted = spark.createDataFrame([(0,)], "rows long")
+    batch_rows = counted.select(
+        F.lit("batch_rows").alias("check_name"),
+        (F.col("rows") > 0).alias("passed"),
+        F.col("rows").cast("long").alias("rows"),
+    )
+    return fixed.unionByName(batch_rows)
+
+
+def require_valid_request(spark: SparkSession, feed: DataFrame, feed_name: str | None,
+                          batches, batch_col: str = BATCH_COLUMN) -> None:
+    """Raises before anything is written when a request names no feed or batch, the feed has
+    no string batch column, or a requested batch has no rows."""
+    if not feed_name:
+        raise ValueError("a feed name is required")
+    if not batches or any(not b for b in batches):
+        raise ValueError("every batch must be named")
+    field = next((f for f in feed.schema.fields if f.name == batch_col), None)
+    if field is None or not isinstance(field.dataType, T.StringType):
+        raise ValueError(f"the feed has no string column {batch_col!r}")
+    present = {
+        r.ts for r in feed.where(qcol(batch_col).isin(list(batches)))
+        .select(qcol(batch_col).alias("ts")).distinct().collect()
+    }
+    missing = [b for b in batches if b not in present]
+    if missing:
+        raise ValueError(f"batches without rows: {missing[:5]}")
