@@ -89,14 +89,8 @@ def output_specs(feed_name: str, feed_schema: T.StructType,
 def read_staged(store: ResultStore, staged: Staged, schema: T.StructType,
                 batch_col: str = "ts") -> DataFrame:
     """The rows of a run that is written but not necessarily committed."""
-    from ontograde.sources.store import with_partition_columns
-
-    has_feed = "feed_name" in schema.fieldNames()
-    full = with_partition_columns(schema, batch_col, has_feed)
     base = store.table_path(staged.table)
-    data = store.spark.read.schema(full).option("basePath", base).parquet(
-        f"{base}/run={staged.run}"
-    )
+    data = store.spark.read.schema(schema).parquet(f"{base}/run={staged.run}")
     return data.where(qcol(batch_col).isin(list(staged.batches))).select(
         *[qcol(f.name) for f in schema.fields]
     )

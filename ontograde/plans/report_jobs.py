@@ -412,3 +412,83 @@ def merge_response_cache(spark: SparkSession, tables_dir: str, buckets: int = 16
         cache.merge(fetched.where(responses.utc_date(F.col("fetched_at")).isin(chunk)))
     cache.merge(fetched.where(responses.utc_date(F.col("fetched_at")).isin(days[:step])))
     return cache.read()
+
+
+# -- estimates ---------------------------------------------------------------------------------
+
+
+def approx_distinct_values_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL values of every profiled column of both feeds."""
+    from ontograde.operators.estimates import approx_distinct
+
+    t = Tables(spark, tables_dir)
+    out = None
+    for name in FEEDS:
+        cells = columns.value_cells(t.feed(name)).withColumn("feed_name", F.lit(name))
+        est = approx_distinct(cells, ["feed_name", "field_name"])
+        out = est if out is None else out.unionByName(est)
+    return out.select("feed_name", "field_name", "estimated_distinct")
+
+
+def approx_heavy_values(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Values filling at least 1% of a column of specimen_valid, with their counts."""
+    from ontograde.operators.estimates import heavy_values
+
+    cells = columns.value_cells(Tables(spark, tables_dir).feed())
+    return heavy_values(cells, share).select("field_name", "field_value", "estimated_count")
+
+
+def sampled_dominant_ontology(spark: SparkSession, tables_dir: str, batch: str = EXAMPLE_BATCH,
+                              fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """Each column's dominant ontology estimated from a row sample of one batch."""
+    from ontograde.operators.estimates import sample_rows
+
+    t = Tables(spark, tables_dir)
+    sample = sample_rows(t.batch(batch), fraction, seed)
+    d = dictionary.instance_dictionary(sample, t.vocab, SPECIMEN)
+    return dominance.dominant_with_totals(d).select(
+        "field_name", "ontology_uri",
+        (F.col("total_sum") / F.lit(fraction)).cast("double").alias("estimated_total"),
+    )
+
+
+def approx_column_coverage(spark: SparkSession, tables_dir: str, batch: str = EXAMPLE_BATCH,
+                           min_rows: int = 1000, sample_target: int = 40000,
+                           seed: int = 17) -> DataFrame:
+    """Share of non-blank rows whose value matches the vocabulary, per column with at least
+    `min_rows` non-blank rows, from a row sample sized for about `sample_target` values of the
+    smallest such column (the whole batch when it is smaller)."""
+    from ontograde.operators.estimates import nonblank_counts, sample_rows
+
+    t = Tables(spark, tables_dir)
+    rows = t.batch(batch)
+    counts = {r.field_name: r.nonblank_rows for r in nonblank_counts(rows).collect()}
+    qualifying = sorted(n for n, c in counts.items() if c >= min_rows)
+    if not qualifying:
+        return spark.createDataFrame([], "field_name string, estimated_coverage double")
+    fraction = min(1.0, sample_target / min(counts[n] for n in qualifying))
+    sample = sample_rows(rows, fraction, seed)
+    freqs = columns.value_frequencies(sample, nonblank=True)
+    matched = dictionary.dictionary_from_frequencies(freqs, t.vocab, SPECIMEN)
+    m = matched.groupBy("field_name").agg(F.sum("frequency").alias("matched"))
+    n = freqs.groupBy("field_name").agg(F.sum("frequency").alias("nonblank"))
+    names = spark.createDataFrame([(q,) for q in qualifying], "field_name string")
+    return (
+        names.join(n, "field_name", "left")
+        .join(m, "field_name", "left")
+        .select(
+            "field_name",
+            (F.coalesce("matched", F.lit(0)) / F.col("nonblank")).cast("double")
+            .alias("estimated_coverage"),
+        )
+    )
+
+
+def shared_phrase_concept_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concepts linked, directly or through others, by sharing a phrase."""
+    from ontograde.operators.groups import shared_phrase_groups
+    from ontograde.operators.vocabulary import vocabulary_phrases
+    from ontograde.sources.store import shared_dir
+
+    shared_dir(spark)
+    return shared_phrase_groups(vocabulary_phrases(Tables(spark, tables_dir).table("concept_terms")))

@@ -2,9 +2,13 @@
 
 Layout under one root folder (any Hadoop-compatible path shared by the cluster)::
 
-    <root>/<table>/run=<run id>/[feed_name=<feed>/]<batch column>=<batch id>/part-*.parquet
+    <root>/<table>/run=<run id>/part-*.parquet
     <root>/_commits/commit=<run id>/part-*.parquet
 
+Rows keep their feed and batch columns; a run's files are clustered by them, so reading one batch
+of a multi-batch run skips other batches' row groups by their Parquet statistics, and readers only
+list the runs the commit log names.
+
 Every write goes to a fresh run folder, so a task retry, a lost executor or a stopped job can only
 leave an uncommitted run behind. A run becomes visible when its commit rows are written; one commit
 can cover several tables (a whole profile), so a profile is visible entirely or not at all.
@@ -55,14 +59,10 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def with_partition_columns(schema: T.StructType, batch_col: str, has_feed: bool) -> T.StructType:
-    """The data schema plus the string partition columns, in read order."""
-    fields = [f for f in schema.fields if f.name not in (batch_col, "feed_name", "run")]
-    parts = [T.StructField("run", T.StringType())]
-    if has_feed:
-        parts.append(T.StructField("feed_name", T.StringType()))
-    parts.append(T.StructField(batch_col, T.StringType()))
-    return T.StructType(fields + parts)
+def with_run_column(schema: T.StructType) -> T.StructType:
+    """The data schema plus the `run` column that the folder layout supplies."""
+    return T.StructType([f for f in schema.fields if f.name != "run"]
+                        + [T.StructField("run", T.StringType())])
 
 
 class ResultStore:
@@ -88,7 +88,9 @@ class ResultStore:
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
         run = new_run_id()
         parts = (["feed_name"] if "feed_name" in df.columns else []) + [batch_col]
-        df.write.mode("errorifexists").partitionBy(*parts).parquet(
+        # Rebalancing by feed and batch clusters each batch in few files; adaptive execution
+        # merges small outputs and splits a large batch over several tasks.
+        df.hint("rebalance", *parts).write.mode("errorifexists").parquet(
             f"{self.table_path(table)}/run={run}"
         )
         return Staged(table, feed, tuple(batches), run, mode)
@@ -153,7 +155,7 @@ class ResultStore:
             return self.spark.createDataFrame([], schema)
         runs = sorted({r for _, _, r in visible})
         paths = [f"{self.table_path(table)}/run={r}" for r in runs]
-        full = with_partition_columns(schema, batch_col, has_feed)
+        full = with_run_column(schema)
         data = self.spark.read.schema(full).option("basePath", self.table_path(table)).parquet(
             *paths
         )
