@@ -40,6 +40,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("stream_epoch", T.LongType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 
@@ -95,11 +96,13 @@ class ResultStore:
         )
         return Staged(table, feed, tuple(batches), run, mode)
 
-    def commit(self, staged: Sequence[Staged], stream_epoch: int | None = None) -> None:
-        """Makes staged runs visible, all in one commit file."""
+    def commit(self, staged: Sequence[Staged], stream_epoch: int | None = None,
+               stream: str | None = None) -> None:
+        """Makes staged runs visible, all in one commit file. A streaming micro-batch passes its
+        stream (checkpoint) and id so that a replay of it can be recognised."""
         seq = time.time_ns()
         rows = [
-            (s.table, s.feed, b, s.run, s.mode, seq, stream_epoch)
+            (s.table, s.feed, b, s.run, s.mode, seq, stream_epoch, stream)
             for s in staged
             for b in s.batches
         ]

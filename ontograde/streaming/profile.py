@@ -71,6 +71,7 @@ class StreamingProfile:
         self.no_match_table = f"{feed_name}_semantic_no_match"
         self.valid_table = f"{feed_name}_semantic_valid_match"
         self.partial_table = f"{feed_name}_semantic_partial_valid_match"
+        self.stream_key: str | None = None
 
     # -- reading the stored state -----------------------------------------------------------
 
@@ -89,7 +90,9 @@ class StreamingProfile:
     def epoch_done(self, epoch: int) -> bool:
         c = self.store.commits()
         return c.where(
-            (F.col("feed_name") == self.feed_name) & (F.col("stream_epoch") == epoch)
+            (F.col("feed_name") == self.feed_name)
+            & (F.col("stream_epoch") == epoch)
+            & F.col("stream").eqNullSafe(F.lit(self.stream_key))
         ).limit(1).count() > 0
 
     # -- one micro-batch --------------------------------------------------------------------
@@ -157,13 +160,15 @@ class StreamingProfile:
             stage(self.no_match_table,
                   indicators.mask_columns(all_rows, pairs, self.batch_col),
                   self.batch_col, "replace", changed)
-        store.commit(staged, stream_epoch=epoch)
+        store.commit(staged, stream_epoch=epoch, stream=self.stream_key)
 
     # -- running ----------------------------------------------------------------------------
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               process: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-        """Starts the stream with this profile as its foreachBatch sink."""
+        """Starts the stream with this profile as its foreachBatch sink. Micro-batch ids are
+        those of the stream's checkpoint, which identifies the stream in the commit log."""
+        self.stream_key = checkpoint
         writer = (
             stream.writeStream.foreachBatch(process or self.process)
             .option("checkpointLocation", checkpoint)
