@@ -129,6 +129,7 @@ class Vocabulary:
         self.ontologies = ontologies
         self.max_broadcast_rows = max_broadcast_rows
         self._small: bool | None = None
+        self._cached: list[DataFrame] = []
 
     @property
     def small(self) -> bool:
@@ -141,7 +142,18 @@ class Vocabulary:
         return self._small
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
+        """A small derived table is cached (rebuilt from the vocabulary if an executor is lost)
+        and broadcast; a large one is left to shuffled joins."""
+        if self.small:
+            self._cached.append(df.cache())
+            return F.broadcast(df)
+        return df
+
+    def release(self) -> None:
+        """Drops the cached derived tables."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     @cached_property
     def phrases(self) -> DataFrame:

@@ -186,13 +186,30 @@ def stored_output(store: ResultStore, feed_name: str, feed_schema: T.StructType,
 def output_row_counts(spark: SparkSession, store: ResultStore, feed_name: str,
                       feed_schema: T.StructType, batches: Sequence[str],
                       batch_col: str = BATCH_COLUMN) -> DataFrame:
-    """(output_name, ts, rows) stored now for each output and batch of a feed."""
+    """(output_name, ts, rows) stored now for each output and batch of a feed.
+
+    The commit log is read once for all six outputs; each output's visible runs are then scanned
+    and counted per batch in one job.
+    """
+    specs = output_specs(feed_name, feed_schema, batch_col)
+    batches = list(batches)
+    visible: dict[str, list] = {name: [] for name in specs}
+    for r in store.visible_runs(list(specs), feed_name, batches).collect():
+        visible[r.table_name].append((r.feed_name, r.ts, r.run))
     counts = None
-    for name, spec in output_specs(feed_name, feed_schema, batch_col).items():
-        c = store.row_counts(spec.table, spec.schema, feed_name, batches, spec.batch_col)
-        c = c.select(F.lit(name).alias("output_name"), "ts", "rows")
+    for name, spec in specs.items():
+        stored = store.read(spec.table, spec.schema, feed_name, batches, spec.batch_col,
+                            visible=visible[name])
+        c = stored.groupBy(qcol(spec.batch_col).alias("ts")).agg(
+            F.count(F.lit(1)).alias("rows")
+        ).select(F.lit(name).alias("output_name"), "ts", "rows")
         counts = c if counts is None else counts.unionByName(c)
-    return counts
+    wanted = spark.createDataFrame(
+        [(n, b) for n in specs for b in batches], "output_name string, ts string"
+    )
+    return wanted.join(counts, ["output_name", "ts"], "left").select(
+        "output_name", "ts", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
 
 
 CHECK_SCHEMA = T.StructType(

@@ -492,3 +492,47 @@ def shared_phrase_concept_groups(spark: SparkSession, tables_dir: str) -> DataFr
 
     shared_dir(spark)
     return shared_phrase_groups(vocabulary_phrases(Tables(spark, tables_dir).table("concept_terms")))
+
+
+def learned_value_concept_matcher(spark: SparkSession, tables_dir: str,
+                                  min_probability: float = 0.5) -> DataFrame:
+    """Unmatched values of specimen_valid's text columns matched to concepts by a model trained
+    on misspellings of the vocabulary: field_name, field_value, frequency, class_uri,
+    ontology_uri, phrase, probability."""
+    from ontograde.operators.similarity import train
+
+    t = Tables(spark, tables_dir)
+    hist = reports.feed_histogram(t.feed(), string_only=True)
+    keys = ["field_name", "field_value", "frequency"]
+    hits = annotate_hits(hist, "field_value", keys, t.vocab).select(*keys).distinct()
+    unmatched = hist.join(hits, keys, "left_anti")
+    matcher = train(t.vocab.phrases)
+    return matcher.match(unmatched, "field_value", keys, min_probability)
+
+
+def fetch_service_responses(spark: SparkSession, tables_dir: str, fetch=None,
+                            buckets: int = 16) -> DataFrame:
+    """Answers every non-blank value of specimen_valid that the recommendation cache lacks and
+    merges the answers into a stored cache; returns the answers fetched. With no `fetch`
+    callable the answers come from the local vocabulary, so nothing leaves the cluster."""
+    from ontograde.plans.cache import ResponseCache
+    from ontograde.sources.service import fetch_responses, vocabulary_answers
+
+    t = Tables(spark, tables_dir)
+    cached = t.table("recommender_responses")
+    cells = columns.value_cells(t.feed())
+    keys = cells.where(~is_blank(F.col("field_value"))).select(F.col("field_value").alias("key"))
+    todo = responses.pending_keys(keys, cached)
+    if fetch is None:
+        fetched = vocabulary_answers(todo, t.vocab)
+    else:
+        fetched = fetch_responses(todo, fetch)
+    store = fresh_store(spark, "fetched")
+    store.write("fetched_responses", fetched.withColumn("ts", F.lit("fetch")), "recommender",
+                ["fetch"])
+    from ontograde.sources.schemas import RESPONSE_SCHEMA
+
+    answers = store.read("fetched_responses", RESPONSE_SCHEMA.add("ts", "string")).drop("ts")
+    cache = ResponseCache(store, buckets)
+    cache.merge(cached.unionByName(answers))
+    return answers

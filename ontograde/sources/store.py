@@ -127,32 +127,38 @@ class ResultStore:
         schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("commit", T.StringType())])
         return self.spark.read.schema(schema).parquet(path).drop("commit")
 
-    def visible_runs(self, table: str, feed: str | None = None,
+    def visible_runs(self, table: str | Sequence[str], feed: str | None = None,
                      batches: Iterable[str] | None = None) -> DataFrame:
-        """(feed_name, ts, run) of the runs whose rows are visible now."""
-        c = self.commits().where(F.col("table_name") == table)
+        """(feed_name, ts, run) of the runs whose rows are visible now; with several tables,
+        (table_name, feed_name, ts, run)."""
+        tables = [table] if isinstance(table, str) else list(table)
+        c = self.commits().where(F.col("table_name").isin(tables))
         if feed is not None:
             c = c.where(F.col("feed_name") == feed)
         if batches is not None:
             c = c.where(F.col("ts").isin(list(batches)))
-        key = Window.partitionBy("feed_name", "ts")
+        key = Window.partitionBy("table_name", "feed_name", "ts")
         last_replace = F.max(F.when(F.col("mode") == "replace", F.col("seq"))).over(key)
+        cols = (["table_name"] if not isinstance(table, str) else []) + ["feed_name", "ts", "run"]
         return (
             c.withColumn("last_replace", last_replace)
             .where(F.col("last_replace").isNull() | (F.col("seq") >= F.col("last_replace")))
-            .select("feed_name", "ts", "run")
+            .select(*cols)
             .distinct()
         )
 
     def read(self, table: str, schema: T.StructType, feed: str | None = None,
-             batches: Iterable[str] | None = None, batch_col: str = "ts") -> DataFrame:
+             batches: Iterable[str] | None = None, batch_col: str = "ts",
+             visible: list[tuple[str, str, str]] | None = None) -> DataFrame:
         """The visible rows of a table, optionally for one feed and some batches.
 
         `schema` is the table's schema (batch ids are strings). Only the visible runs are listed
-        and scanned; the rows are then matched to their (feed, batch, run) commit.
+        and scanned; the rows are then matched to their (feed, batch, run) commit. `visible`
+        passes (feed, batch, run) triples already read from the commit log.
         """
         batches = list(batches) if batches is not None else None
-        visible = [tuple(r) for r in self.visible_runs(table, feed, batches).collect()]
+        if visible is None:
+            visible = [tuple(r) for r in self.visible_runs(table, feed, batches).collect()]
         has_feed = "feed_name" in schema.fieldNames()
         if not visible:
             return self.spark.createDataFrame([], schema)

@@ -128,3 +128,31 @@ def test_pending_keys_and_cache_merge(spark, scratch):
     got = {r.key: r.body for r in cache.read().collect()}
     want = {r.key: r.body for r in responses.current_answers(df).collect()}
     assert got == want and "nullbody" not in got and json.loads(got["later"])[0]
+
+
+def test_fetch_records_failures_for_retry(spark):
+    from ontograde.sources.service import fetch_responses
+
+    def fetch(key):
+        if key == "bad":
+            raise RuntimeError("service down")
+        return json.dumps({"echo": key})
+
+    keys = spark.createDataFrame([("a",), ("bad",), ("navy",), ("a",)], "key string")
+    cached = spark.createDataFrame(RECOMMENDATIONS, SCHEMA)
+    got = {r.key: (r.body, r.error) for r in fetch_responses(keys, fetch, cached).collect()}
+    assert set(got) == {"a", "bad"}
+    assert got["a"] == ('{"echo": "a"}', None)
+    assert got["bad"][0] is None and "service down" in got["bad"][1]
+
+
+def test_vocabulary_answers_decode_to_the_vocabulary_annotation(spark):
+    from ontograde.sources.service import vocabulary_answers
+
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    keys = spark.createDataFrame([("red bolt",), ("zzz",)], "key string")
+    answers = vocabulary_answers(keys, vocab)
+    got = {r.term: (r.ontology_uri, r.matched_text)
+           for r in responses.decode_recommendations(answers).collect()}
+    assert got == {"red bolt": ("urn:onto:colour", "red")}
+    assert {r.key: r.body for r in answers.collect()}["zzz"] == "[]"
