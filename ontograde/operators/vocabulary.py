@@ -63,13 +63,13 @@ def distinct_concepts(concepts: DataFrame) -> DataFrame:
     return concepts.dropDuplicates(["class_uri"])
 
 
-def vocabulary_phrases(concepts: DataFrame) -> DataFrame:
+def vocabulary_phrases(concepts: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every preferred label (PREF) and synonym (SYN) as a tokenised phrase.
 
     Columns: class_uri, ontology_uri, match_type, phrase, tokens_text, n_tokens. Phrases
-    without tokens are dropped.
+    without tokens are dropped. `deduplicated` says `concepts` already has one row per class.
     """
-    c = distinct_concepts(concepts)
+    c = concepts if deduplicated else distinct_concepts(concepts)
     pref = c.select(
         "class_uri", "ontology_uri", F.lit("PREF").alias("match_type"),
         F.col("pref_label").alias("phrase"),
@@ -90,18 +90,20 @@ def vocabulary_phrases(concepts: DataFrame) -> DataFrame:
     )
 
 
-def concept_reference(concepts: DataFrame, ontologies: DataFrame) -> DataFrame:
+def concept_reference(concepts: DataFrame, ontologies: DataFrame,
+                      deduplicated: bool = False) -> DataFrame:
     """One lookup row per concept as dictionary rows show it.
 
     Columns: class_uri, ontology_uri, ontology_name, pref_label, instance_description,
-    schema_description, synonyms.
+    schema_description, synonyms. The join to the ontology names is left to adaptive execution,
+    which broadcasts the names when their measured size is small.
     """
     names = ontologies.select(
         "ontology_uri", F.col("ontology_name").alias("raw_ontology_name")
     ).dropDuplicates(["ontology_uri"])
+    c = concepts if deduplicated else distinct_concepts(concepts)
     return (
-        distinct_concepts(concepts)
-        .join(bounded_broadcast(names), "ontology_uri", "left")
+        c.join(names, "ontology_uri", "left")
         .select(
             "class_uri",
             "ontology_uri",
@@ -142,12 +144,17 @@ class Vocabulary:
         return self._small
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
-        """A small derived table is cached (rebuilt from the vocabulary if an executor is lost)
-        and broadcast; a large one is left to shuffled joins."""
+        return F.broadcast(df) if self.small else df
+
+    @cached_property
+    def distinct(self) -> DataFrame:
+        """One row per concept; cached when small (rebuilt from the vocabulary if an executor is
+        lost), so the derived tables below are built from one deduplication."""
+        d = distinct_concepts(self.concepts)
         if self.small:
-            self._cached.append(df.cache())
-            return F.broadcast(df)
-        return df
+            d = d.cache()
+            self._cached.append(d)
+        return d
 
     def release(self) -> None:
         """Drops the cached derived tables."""
@@ -157,19 +164,21 @@ class Vocabulary:
 
     @cached_property
     def phrases(self) -> DataFrame:
-        return self._maybe_broadcast(vocabulary_phrases(self.concepts))
+        return self._maybe_broadcast(vocabulary_phrases(self.distinct, deduplicated=True))
 
     @cached_property
     def first_tokens(self) -> DataFrame:
         """Per first token of some phrase, the most tokens a phrase starting with it has."""
-        firsts = vocabulary_phrases(self.concepts).groupBy(
+        firsts = vocabulary_phrases(self.distinct, deduplicated=True).groupBy(
             F.substring_index("tokens_text", " ", 1).alias("first_token")
         ).agg(F.max("n_tokens").alias("max_n"))
         return self._maybe_broadcast(firsts)
 
     @cached_property
     def reference(self) -> DataFrame:
-        return self._maybe_broadcast(concept_reference(self.concepts, self.ontologies))
+        return self._maybe_broadcast(
+            concept_reference(self.distinct, self.ontologies, deduplicated=True)
+        )
 
 
 def _keys(keys: Sequence[str]) -> list[Column]:
