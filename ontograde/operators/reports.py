@@ -158,9 +158,10 @@ def row_status(batch_rows: DataFrame, valid: DataFrame, partial: DataFrame) -> D
             for n in names
         ]
     )
-    exploded = batch_rows.select(
-        F.monotonically_increasing_id().alias("row_id"), qcol("record_id"), F.inline(cells)
-    )
+    # The id is assigned in its own projection: next to the generator it would be evaluated
+    # once per generated cell instead of once per row.
+    with_id = batch_rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    exploded = with_id.select("row_id", qcol("record_id"), F.inline(cells))
     status = (
         valid.select("field_name", "field_value", F.lit("valid").alias("status"))
         .unionByName(partial.select("field_name", "field_value", F.lit("partial").alias("status")))
