@@ -18,7 +18,7 @@ from ontograde.operators import columns, dictionary, dominance, indicators, voca
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.plans import profile as prof
 from ontograde.sources.feeds import read_batch, read_table
-from ontograde.sources.store import ResultStore, fresh_store
+from ontograde.sources.store import ResultStore, fresh_store, shared_dir
 
 SPECIMEN = "specimen_valid"
 VISIT = "visit_valid"
@@ -53,6 +53,12 @@ class Tables:
         rows = self.feed(feed) if batch is None else self.batch(batch, feed)
         return dictionary.instance_dictionary(rows, self.vocab, feed)
 
+    def stored_dictionary(self, batch: str | None = None, feed: str = SPECIMEN) -> DataFrame:
+        """The instance dictionary computed once and checkpointed to the shared checkpoint
+        folder, for jobs that read it several times; the lineage ends at the checkpoint."""
+        shared_dir(self.spark)
+        return self.dictionary(batch, feed).checkpoint()
+
     def terms(self) -> DataFrame:
         """Distinct non-blank value texts of both feeds' profiled columns, all batches."""
         cells = None
@@ -67,7 +73,7 @@ class Tables:
 
 
 def _dictionary_and_dominant(t: Tables, batch: str | None, feed: str = SPECIMEN):
-    d = t.dictionary(batch, feed)
+    d = t.stored_dictionary(batch, feed)
     return d, dominance.dominant_ontology(d)
 
 
@@ -253,7 +259,7 @@ def partial_match_against_history(spark: SparkSession, tables_dir: str,
                                   batch: str = EXAMPLE_BATCH) -> DataFrame:
     """Partial matches of a batch, leaving out values valid in any batch of the feed."""
     t = Tables(spark, tables_dir)
-    all_d = t.dictionary(None)
+    all_d = t.stored_dictionary(None)
     history = indicators.valid_match(all_d, dominance.dominant_ontology(all_d))
     d = all_d.where(F.col("ts") == batch)
     return indicators.drop_feed(indicators.partial_match(d, history, per_batch=False))

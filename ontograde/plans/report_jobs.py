@@ -23,8 +23,9 @@ RESPONSE_TABLES = {
 
 
 def _batch_profile(t: Tables, batch: str | None, feed: str = SPECIMEN):
-    """Dictionary, dominant ontology, valid and partial rows of one batch (all when None)."""
-    d = t.dictionary(batch, feed)
+    """Dictionary, dominant ontology, valid and partial rows of one batch (all when None); the
+    dictionary is checkpointed since all four read it."""
+    d = t.stored_dictionary(batch, feed)
     dom = dominance.dominant_ontology(d)
     valid = indicators.valid_match(d, dom)
     partial = indicators.partial_match(d, valid)
@@ -152,7 +153,9 @@ def dominant_ontology_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = spark.createDataFrame(
         list(zip(ordered[1:], ordered[:-1])), "ts string, previous_ts string"
     )
-    dom = dominance.dominant_ontology(t.dictionary(None)).select("ts", "field_name", "ontology_uri")
+    dom = dominance.dominant_ontology(t.stored_dictionary(None)).select(
+        "ts", "field_name", "ontology_uri"
+    )
     cur = pairs.join(dom, "ts")
     prev = pairs.join(
         dom.select(
@@ -216,7 +219,7 @@ def ontology_coverage_summary(spark: SparkSession, tables_dir: str,
                               batch: str = EXAMPLE_BATCH) -> DataFrame:
     """Per ontology of the catalog: columns it dominates and rows it explains in one batch."""
     t = Tables(spark, tables_dir)
-    dicts = [t.dictionary(batch, name) for name in FEEDS]
+    dicts = [t.stored_dictionary(batch, name) for name in FEEDS]
     d = dicts[0].unionByName(dicts[1])
     dom = dominance.dominant_ontology(d)
     valid_rows = indicators.in_dominant(indicators.preferred_only(d), dom)
