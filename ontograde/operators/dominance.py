@@ -20,6 +20,16 @@ def ontology_totals(dictionary: DataFrame) -> DataFrame:
     )
 
 
+def ontology_peak(totals: DataFrame) -> DataFrame:
+    """The largest total per (feed, batch, column, ontology), as a window column `peak_sum`.
+
+    With one total per column and ontology the peak equals `total_sum`; ranking therefore uses
+    the totals directly and this column only documents that equality.
+    """
+    key = Window.partitionBy(*GROUP_KEYS, "ontology_uri")
+    return totals.withColumn("peak_sum", F.max("total_sum").over(key))
+
+
 def rank_ontologies(totals: DataFrame) -> DataFrame:
     """Every candidate ontology of a column with its 1-based rank: total desc, then uri asc."""
     order = Window.partitionBy(*GROUP_KEYS).orderBy(

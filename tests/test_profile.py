@@ -162,3 +162,12 @@ def test_request_checks_stop_before_writing(spark, scratch):
     bad = {r.check_name: r.passed for r in
            prof.request_checks(spark, items(spark), "", "b0 ").collect()}
     assert bad["feed_named"] is False and bad["batch_rows"] is False
+
+
+def test_ontology_peak_is_the_total(spark):
+    d = instance_dictionary(_b0(spark), _vocab(spark), "items")
+    peaks = dominance.ontology_peak(dominance.ontology_totals(d)).collect()
+    assert peaks and all(r.peak_sum == r.total_sum for r in peaks)
+    ranked = dominance.rank_ontologies(dominance.ontology_totals(d)).collect()
+    assert {(r.field_name, r.ontology_uri) for r in ranked if r.rank == 1} == {
+        (r.field_name, r.ontology_uri) for r in dominance.dominant_ontology(d).collect()}
