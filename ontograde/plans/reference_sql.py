@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the input tables registered as views under their own
 names (`specimen_valid`, `visit_valid`, `concept_terms`, `ontology_catalog`, ...). The batch is
-`{batch}`, filled in with `str.format`. Tests run these queries in DuckDB and compare their
+the placeholder `{batch}`, filled in by `reference_sql`. Tests run these queries in DuckDB and compare their
 results with the Spark jobs.
 """
 
@@ -167,15 +167,23 @@ WITH {PHRASES_CTE}, {hits_cte(ALL_TERMS)}
 SELECT term, ontology_uri, class_uri, match_type, matched_text, score FROM best
 """
 
-BATCH_TERMS = f"""
-SELECT DISTINCT field_value AS term FROM ({SPECIMEN_BATCH_CELLS}) c
+
+def dictionary_cte(feed: str, batch_cells: str) -> str:
+    """CTEs ending in `dictionary`, `totals`, `ranked`, `dominant` and `valid` for one batch of a
+    feed whose profiled cells are `batch_cells`."""
+    terms = f"""
+SELECT DISTINCT field_value AS term FROM ({batch_cells}) c
 WHERE field_value IS NOT NULL AND field_value <> ''
 """
-
-# The instance dictionary of specimen_valid for one batch, as a CTE named `dictionary`.
-DICTIONARY_CTE = f"""
-{PHRASES_CTE}, {hits_cte(BATCH_TERMS)},
-freqs AS ({NONBLANK_VALUE_FREQUENCIES_SQL}),
+    freqs = f"""
+SELECT field_name, field_value, count(*) AS frequency
+FROM ({batch_cells}) c
+WHERE field_value IS NOT NULL AND field_value <> ''
+GROUP BY field_name, field_value
+"""
+    return f"""
+{PHRASES_CTE}, {hits_cte(terms)},
+freqs AS ({freqs}),
 reference AS (
   SELECT c.class_uri,
          CASE WHEN o.ontology_name IS NULL OR o.ontology_name IN ('', '[]') THEN ''
@@ -185,7 +193,7 @@ reference AS (
   FROM concepts c LEFT JOIN ontology_catalog o ON c.ontology_uri = o.ontology_uri
 ),
 dictionary AS (
-  SELECT 'specimen_valid' AS feed_name, f.field_name, f.field_value, f.frequency,
+  SELECT '{feed}' AS feed_name, f.field_name, f.field_value, f.frequency,
          coalesce(r.description, '') AS description, b.match_type AS preferred_type,
          b.matched_text AS preferred_label, b.ontology_uri,
          coalesce(r.ontology_name, '') AS ontology_name, '{{batch}}' AS ts
@@ -209,6 +217,13 @@ valid AS (
   WHERE d.preferred_type = 'PREF' AND d.field_value = d.preferred_label
 )"""
 
+
+# The instance dictionary of specimen_valid for one batch, as a CTE named `dictionary`.
+DICTIONARY_CTE = dictionary_cte("specimen_valid", SPECIMEN_BATCH_CELLS)
+VISIT_DICTIONARY_CTE = dictionary_cte(
+    "visit_valid", cells_sql("visit_valid", VISIT_PROFILED, "processing_dttm = '{batch}'")
+)
+
 INSTANCE_DICTIONARY_SQL = f"""
 WITH {DICTIONARY_CTE}
 SELECT * FROM dictionary
@@ -310,6 +325,24 @@ SELECT p.ts, p.rows, p.distinct_rows, p.rows - p.distinct_rows AS repeated_rows,
 FROM per_batch p LEFT JOIN resent r USING (ts)
 """
 
+PARTIAL_MATCH_WITH_FALLBACK_SQL = f"""
+WITH {VISIT_DICTIONARY_CTE},
+partial AS (
+  SELECT DISTINCT d.field_name, d.field_value, d.frequency, d.ts AS processing_dttm
+  FROM dictionary d
+  WHERE NOT EXISTS (SELECT 1 FROM valid v
+                    WHERE v.field_name = d.field_name AND v.field_value = d.field_value)
+),
+fallback AS (
+  SELECT DISTINCT d.field_name, d.field_value, d.frequency, d.ts AS processing_dttm
+  FROM dictionary d JOIN dominant m
+    ON d.field_name = m.field_name AND d.ontology_uri = m.ontology_uri
+)
+SELECT * FROM partial
+UNION ALL
+SELECT * FROM fallback WHERE NOT EXISTS (SELECT 1 FROM partial)
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -327,6 +360,7 @@ REFERENCE_SQL = {
     "valid_match_indicator": VALID_MATCH_SQL,
     "partial_match_indicator": PARTIAL_MATCH_SQL,
     "synonym_match_indicator": SYNONYM_MATCH_SQL,
+    "partial_match_with_fallback": PARTIAL_MATCH_WITH_FALLBACK_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,
