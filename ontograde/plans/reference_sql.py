@@ -343,6 +343,37 @@ UNION ALL
 SELECT * FROM fallback WHERE NOT EXISTS (SELECT 1 FROM partial)
 """
 
+SPECIMEN_COLUMNS = [
+    "record_id", "subject_code", "accession_no", "specimen_type", "body_site", "diagnosis_text",
+    "drug_name", "sample_colour", "clinician_note", "visit_no", "result_value", "site_id",
+    "is_fasting", "collected_at", "assay_codes", "lab", "processing_dttm",
+]
+
+NAME_TERMS = " UNION ALL ".join(
+    f"SELECT '{c}' AS field_name, '{c.replace('_', ' ')}' AS term" for c in SPECIMEN_COLUMNS
+)
+
+SCHEMA_DICTIONARY_SQL = f"""
+WITH {PHRASES_CTE}, {hits_cte("SELECT DISTINCT term FROM (" + NAME_TERMS + ")")},
+names AS ({NAME_TERMS})
+SELECT 'specimen_valid' AS feed_name, n.field_name,
+       coalesce(c.definitions[1], '') AS description, b.match_type AS preferred_type,
+       b.matched_text AS parsed_label, b.ontology_uri, coalesce(c.pref_label, '') AS pref_label,
+       coalesce(array_to_string(c.synonyms, ','), '') AS synonyms, '{{batch}}' AS ts
+FROM names n JOIN best b ON n.term = b.term
+LEFT JOIN concepts c ON b.class_uri = c.class_uri
+"""
+
+NO_MATCH_INDICATOR_SQL = f"""
+WITH {DICTIONARY_CTE},
+matched AS (SELECT DISTINCT field_name FROM dictionary)
+SELECT {", ".join(
+    f"CASE WHEN '{c}' IN (SELECT field_name FROM matched) THEN NULL ELSE {c} END AS {c}"
+    for c in SPECIMEN_COLUMNS
+)}
+FROM specimen_valid WHERE processing_dttm = '{{batch}}'
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -361,6 +392,8 @@ REFERENCE_SQL = {
     "partial_match_indicator": PARTIAL_MATCH_SQL,
     "synonym_match_indicator": SYNONYM_MATCH_SQL,
     "partial_match_with_fallback": PARTIAL_MATCH_WITH_FALLBACK_SQL,
+    "schema_dictionary": SCHEMA_DICTIONARY_SQL,
+    "no_match_indicator": NO_MATCH_INDICATOR_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,

@@ -23,6 +23,12 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    import datetime
+
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):
