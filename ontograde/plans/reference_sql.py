@@ -374,6 +374,74 @@ SELECT {", ".join(
 FROM specimen_valid WHERE processing_dttm = '{{batch}}'
 """
 
+PENDING_LOOKUP_KEYS_SQL = f"""
+SELECT DISTINCT field_value AS key FROM ({SPECIMEN_BATCH_CELLS}) c
+WHERE field_value IS NOT NULL AND field_value <> ''
+  AND field_value NOT IN (SELECT key FROM recommender_responses WHERE body IS NOT NULL)
+"""
+
+FLAG_COLUMNS_SQL = f"""
+WITH {DICTIONARY_CTE},
+cols AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS field_name, CAST({i + 1} AS INTEGER) AS position"
+    for i, c in enumerate(SPECIMEN_COLUMNS)
+)})
+SELECT c.field_name, c.position, c.field_name IN (SELECT field_name FROM dictionary) AS matched
+FROM cols c
+"""
+
+COLUMN_SEMANTIC_COVERAGE_SQL = f"""
+WITH {DICTIONARY_CTE},
+all_cells AS ({SPECIMEN_BATCH_CELLS}),
+base AS (
+  SELECT field_name, count(*) AS rows,
+         count(*) FILTER (WHERE field_value IS NOT NULL AND field_value <> '') AS nonblank_rows
+  FROM all_cells GROUP BY field_name
+),
+matched AS (
+  SELECT d.field_name, sum(d.frequency) AS matched_rows,
+         sum(CASE WHEN m.ontology_uri IS NOT NULL THEN d.frequency ELSE 0 END) AS dominant_rows
+  FROM dictionary d LEFT JOIN dominant m
+    ON d.field_name = m.field_name AND d.ontology_uri = m.ontology_uri
+  GROUP BY d.field_name
+),
+valid_rows AS (SELECT field_name, sum(frequency) AS valid_rows FROM valid GROUP BY field_name)
+SELECT b.field_name, b.rows, b.nonblank_rows,
+       CAST(coalesce(m.matched_rows, 0) AS BIGINT) AS matched_rows,
+       CAST(coalesce(m.dominant_rows, 0) AS BIGINT) AS dominant_rows,
+       CAST(coalesce(v.valid_rows, 0) AS BIGINT) AS valid_rows,
+       CASE WHEN b.nonblank_rows > 0
+            THEN CAST(coalesce(m.matched_rows, 0) AS DOUBLE) / b.nonblank_rows END AS coverage
+FROM base b LEFT JOIN matched m USING (field_name) LEFT JOIN valid_rows v USING (field_name)
+"""
+
+PARTIAL_ROWS_CTE = r"""
+partial_rows AS (
+  SELECT d.*, m.ontology_uri AS dominant_uri,
+         lower(regexp_replace(d.field_value, '^\s+|\s+$', '', 'g')) AS value_norm,
+         lower(regexp_replace(d.preferred_label, '^\s+|\s+$', '', 'g')) AS label_norm
+  FROM dictionary d LEFT JOIN dominant m ON d.field_name = m.field_name
+  WHERE NOT EXISTS (SELECT 1 FROM valid v
+                    WHERE v.field_name = d.field_name AND v.field_value = d.field_value)
+)"""
+
+PARTIAL_MATCH_REASONS_SQL = f"""
+WITH {DICTIONARY_CTE}, {PARTIAL_ROWS_CTE}
+SELECT field_name, field_value, frequency,
+       CASE WHEN dominant_uri IS NULL OR ontology_uri <> dominant_uri THEN 'minority_ontology'
+            WHEN preferred_type = 'SYN' THEN 'synonym'
+            WHEN value_norm = label_norm THEN 'case_or_space'
+            ELSE 'inside_longer_text' END AS reason
+FROM partial_rows
+"""
+
+CASE_VARIANT_VALUES_SQL = f"""
+WITH {DICTIONARY_CTE}, {PARTIAL_ROWS_CTE}
+SELECT field_name, field_value, preferred_label, frequency FROM partial_rows
+WHERE preferred_type = 'PREF' AND ontology_uri = dominant_uri
+  AND field_value <> preferred_label AND value_norm = label_norm
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -394,6 +462,11 @@ REFERENCE_SQL = {
     "partial_match_with_fallback": PARTIAL_MATCH_WITH_FALLBACK_SQL,
     "schema_dictionary": SCHEMA_DICTIONARY_SQL,
     "no_match_indicator": NO_MATCH_INDICATOR_SQL,
+    "pending_lookup_keys": PENDING_LOOKUP_KEYS_SQL,
+    "flag_columns": FLAG_COLUMNS_SQL,
+    "column_semantic_coverage": COLUMN_SEMANTIC_COVERAGE_SQL,
+    "partial_match_reasons": PARTIAL_MATCH_REASONS_SQL,
+    "case_variant_values": CASE_VARIANT_VALUES_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,
