@@ -442,6 +442,44 @@ WHERE preferred_type = 'PREF' AND ontology_uri = dominant_uri
   AND field_value <> preferred_label AND value_norm = label_norm
 """
 
+CONCEPT_USAGE_SQL = f"""
+WITH {PHRASES_CTE}, {hits_cte(ALL_TERMS)},
+cells AS (
+  SELECT 'specimen_valid' AS feed_name, field_name, field_value FROM ({SPECIMEN_ALL_CELLS}) s
+  UNION ALL
+  SELECT 'visit_valid' AS feed_name, field_name, field_value FROM ({VISIT_ALL_CELLS}) v
+),
+used AS (
+  SELECT c.feed_name, c.field_name, c.field_value, b.class_uri, b.ontology_uri
+  FROM cells c JOIN best b ON c.field_value = b.term
+)
+SELECT class_uri, ontology_uri, count(*) AS rows, count(DISTINCT field_value) AS distinct_values,
+       CAST(count(DISTINCT feed_name || '|' || field_name) AS INTEGER) AS columns
+FROM used GROUP BY class_uri, ontology_uri
+"""
+
+VOCABULARY_GAP_TERMS_SQL = f"""
+WITH {PHRASES_CTE}, {hits_cte(ALL_TERMS)},
+hist AS (
+  SELECT field_name, field_value, count(*) AS frequency FROM ({SPECIMEN_ALL_CELLS}) c
+  WHERE field_value IS NOT NULL AND field_value <> '' GROUP BY field_name, field_value
+),
+hit_terms AS (SELECT DISTINCT term FROM hits),
+qualifying AS (
+  SELECT DISTINCT h.field_name FROM hist h JOIN hit_terms t ON h.field_value = t.term
+),
+gaps AS (
+  SELECT h.* FROM hist h
+  WHERE h.field_name IN (SELECT field_name FROM qualifying)
+    AND h.field_value NOT IN (SELECT term FROM hit_terms)
+)
+SELECT field_name, CAST(rank AS INTEGER) AS rank, field_value, frequency FROM (
+  SELECT *, row_number() OVER (PARTITION BY field_name
+                               ORDER BY frequency DESC, field_value) AS rank
+  FROM gaps
+) WHERE rank <= 20
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -467,6 +505,8 @@ REFERENCE_SQL = {
     "column_semantic_coverage": COLUMN_SEMANTIC_COVERAGE_SQL,
     "partial_match_reasons": PARTIAL_MATCH_REASONS_SQL,
     "case_variant_values": CASE_VARIANT_VALUES_SQL,
+    "concept_usage": CONCEPT_USAGE_SQL,
+    "vocabulary_gap_terms": VOCABULARY_GAP_TERMS_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,
