@@ -480,6 +480,47 @@ SELECT field_name, CAST(rank AS INTEGER) AS rank, field_value, frequency FROM (
 ) WHERE rank <= 20
 """
 
+def latest_bodies_sql(table: str) -> str:
+    """Per key, the latest row with a body (ties: greatest body)."""
+    return f"""
+SELECT key, body FROM {table} WHERE body IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, body DESC) = 1
+"""
+
+
+DECODE_ONTOLOGY_NAMES_SQL = f"""
+WITH latest AS ({latest_bodies_sql("ontology_responses")}),
+named AS (
+  SELECT key,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN json_extract_string(body, '$.name') END AS name
+  FROM latest
+)
+SELECT key AS ontology_uri,
+       CASE WHEN name IS NULL OR name IN ('', '[]') THEN '' ELSE name END AS ontology_name
+FROM named
+"""
+
+DECODE_RECOMMENDATIONS_SQL = f"""
+WITH latest AS ({latest_bodies_sql("recommender_responses")}),
+arrays AS (
+  SELECT key, body FROM latest
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0
+),
+fields AS (
+  SELECT key AS term,
+         json_extract_string(body, '$[0].ontologies[0]."@id"') AS ontology_uri,
+         json_extract_string(body, '$[0].coverageResult.annotations[0].annotatedClass.links.self')
+           AS class_uri,
+         json_extract_string(body, '$[0].coverageResult.annotations[0].matchType') AS match_type,
+         json_extract_string(body, '$[0].coverageResult.annotations[0].text') AS matched_text
+  FROM arrays
+)
+SELECT * FROM fields
+WHERE ontology_uri IS NOT NULL AND class_uri IS NOT NULL AND match_type IS NOT NULL
+  AND matched_text IS NOT NULL
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -507,6 +548,8 @@ REFERENCE_SQL = {
     "case_variant_values": CASE_VARIANT_VALUES_SQL,
     "concept_usage": CONCEPT_USAGE_SQL,
     "vocabulary_gap_terms": VOCABULARY_GAP_TERMS_SQL,
+    "decode_ontology_names": DECODE_ONTOLOGY_NAMES_SQL,
+    "decode_recommendations": DECODE_RECOMMENDATIONS_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,
