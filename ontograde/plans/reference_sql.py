@@ -521,6 +521,66 @@ WHERE ontology_uri IS NOT NULL AND class_uri IS NOT NULL AND match_type IS NOT N
   AND matched_text IS NOT NULL
 """
 
+DECODE_CLASS_DETAILS_SQL = f"""
+WITH latest AS ({latest_bodies_sql("class_responses")}),
+objects AS (
+  SELECT key, body FROM latest WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+)
+SELECT key AS class_uri,
+       coalesce(json_extract_string(body, '$.prefLabel'), '') AS pref_label,
+       coalesce(CASE WHEN json_type(body, '$.definition') = 'ARRAY'
+                     THEN json_extract_string(body, '$.definition[*]') END,
+                CAST([] AS VARCHAR[])) AS definitions,
+       coalesce(CASE WHEN json_type(body, '$.synonym') = 'ARRAY'
+                     THEN json_extract_string(body, '$.synonym[*]') END,
+                CAST([] AS VARCHAR[])) AS synonyms
+FROM objects
+"""
+
+RECOMMENDATION_DECODES = """(
+  json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0
+  AND json_extract_string(body, '$[0].ontologies[0]."@id"') IS NOT NULL
+  AND json_extract_string(body, '$[0].coverageResult.annotations[0].annotatedClass.links.self')
+      IS NOT NULL
+  AND json_extract_string(body, '$[0].coverageResult.annotations[0].matchType') IS NOT NULL
+  AND json_extract_string(body, '$[0].coverageResult.annotations[0].text') IS NOT NULL)"""
+
+
+def _reason(decodes: str) -> str:
+    return f"""CASE WHEN body IS NULL THEN 'failed'
+            WHEN NOT json_valid(body) THEN 'unparsable'
+            WHEN NOT coalesce({decodes}, FALSE) THEN 'no_content' END"""
+
+
+QUARANTINE_BAD_RESPONSES_SQL = f"""
+SELECT * FROM (
+  SELECT 'recommender' AS source, key, fetched_at, {_reason(RECOMMENDATION_DECODES)} AS reason
+  FROM recommender_responses
+  UNION ALL
+  SELECT 'class' AS source, key, fetched_at,
+         {_reason("(json_type(body) = 'OBJECT')")} AS reason
+  FROM class_responses
+  UNION ALL
+  SELECT 'ontology' AS source, key, fetched_at, {_reason("TRUE")} AS reason
+  FROM ontology_responses
+) WHERE reason IS NOT NULL
+"""
+
+RESPONSE_FETCH_HEALTH_SQL = f"""
+WITH r AS (
+  SELECT key, body, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
+         {_reason(RECOMMENDATION_DECODES)} AS reason
+  FROM recommender_responses
+)
+SELECT fetch_date, count(*) AS fetches, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE reason = 'failed') AS failed,
+       count(*) FILTER (WHERE reason = 'unparsable') AS unparsable,
+       count(*) FILTER (WHERE reason = 'no_content') AS no_content,
+       count(*) FILTER (WHERE body = '[]') AS empty_answers,
+       count(*) FILTER (WHERE reason IS NULL) AS annotated
+FROM r GROUP BY fetch_date
+"""
+
 # Job name -> reference SQL; `{batch}` is the batch the job profiles by default.
 REFERENCE_SQL = {
     "value_frequencies": VALUE_FREQUENCIES_SQL,
@@ -550,6 +610,9 @@ REFERENCE_SQL = {
     "vocabulary_gap_terms": VOCABULARY_GAP_TERMS_SQL,
     "decode_ontology_names": DECODE_ONTOLOGY_NAMES_SQL,
     "decode_recommendations": DECODE_RECOMMENDATIONS_SQL,
+    "decode_class_details": DECODE_CLASS_DETAILS_SQL,
+    "quarantine_bad_responses": QUARANTINE_BAD_RESPONSES_SQL,
+    "response_fetch_health": RESPONSE_FETCH_HEALTH_SQL,
     "top_values_per_column": TOP_VALUES_PER_COLUMN_SQL,
     "column_null_blank_profile": COLUMN_NULL_BLANK_PROFILE_SQL,
     "repeated_row_report": REPEATED_ROW_REPORT_SQL,
