@@ -48,16 +48,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 HIT_COLUMNS = ["start", "n_tokens", "class_uri", "ontology_uri", "match_type", "phrase"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast only after counting that it has at most `max_rows` rows.
-
-    The count stops at `max_rows + 1`, so checking a large table stays cheap.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def distinct_concepts(concepts: DataFrame) -> DataFrame:
     """One row per class_uri; repeated rows of one class are identical copies."""
     return concepts.dropDuplicates(["class_uri"])
@@ -301,7 +291,6 @@ __all__ = [
     "annotate",
     "annotate_hits",
     "best_annotation",
-    "bounded_broadcast",
     "concept_reference",
     "name_terms",
     "term_ontology_scores",
