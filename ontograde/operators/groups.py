@@ -1,10 +1,11 @@
-"""Concepts linked by a shared phrase, grouped into connected components.
+"""Connected components of a graph held as a table of edges.
 
-Concepts and phrase texts form a bipartite graph. Each round gives every phrase the smallest
-label of its concepts and every concept the smallest label of its phrases, both as grouped
-minimums (no pairs of concepts are ever formed, however many share a phrase). Rounds repeat until
-no label changes; each round's labels are checkpointed to the session's checkpoint folder so the
-plan does not grow with the number of rounds.
+Each round moves every edge towards the smallest node it can see: first each node hands its larger
+neighbours to its smallest neighbour, then each node hands its smaller neighbours to the smallest
+of them. Paths shorten by a factor in every round, so long chains need few rounds, and the rounds
+go on until no edge changes. Minimums are grouped before the shuffle, which keeps a node with very
+many neighbours cheap, and no two neighbours of a node are ever paired with each other. Each
+round's edges are checkpointed to the session's checkpoint folder, so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -13,41 +14,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph given as (node, link) edges.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of the graph with the edges (node, link), both naming nodes of one type.
 
-    Returns (node, group_id) where group_id is the smallest node of its component.
+    Returns (node, group_id) for every node of a component of two or more nodes, where group_id is
+    the component's smallest node. Edges from a node to itself, repeated edges and edges with a
+    null end change nothing.
     """
-    edges = edges.select("node", "link").distinct()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        proposed = edges.join(link_labels, "link").groupBy("node").agg(
-            F.min("label").alias("proposed")
-        )
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.col("proposed") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+    stars = (
+        edges.where(F.col("node") != F.col("link"))
+        .select(F.greatest("node", "link").alias("node"), F.least("node", "link").alias("link"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while (state := _fingerprint(stars)) != before:
+        before = state
+        stars = _small_star(_large_star(stars)).checkpoint()
+    return stars.withColumnRenamed("link", "group_id").unionByName(
+        stars.select(F.col("link").alias("node"), F.col("link").alias("group_id")).distinct()
+    )
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "link"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("link").alias("node"), F.col("node").alias("link")))
+    smallest = both.groupBy("node").agg(F.min("link").alias("low"))
+    return (
+        both.join(smallest, "node")
+        .where(F.col("link") > F.col("node"))
+        .select(F.col("link").alias("node"), F.least("low", "node").alias("link"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("link").alias("low"))
+    others = (
+        edges.join(smallest, "node")
+        .where(F.col("link") != F.col("low"))
+        .select(F.col("link").alias("node"), F.col("low").alias("link"))
+    )
+    return smallest.withColumnRenamed("low", "link").unionByName(others).distinct()
+
+
+def link_through(members: DataFrame) -> DataFrame:
+    """Edges (node, link) that connect all nodes of (node, via) rows with an equal `via`: each node
+    is linked to the smallest node of its group."""
+    centres = members.groupBy("via").agg(F.min("node").alias("link"))
+    return members.join(centres, "via").select("node", "link")
 
 
 def shared_phrase_groups(phrases: DataFrame) -> DataFrame:
     """Concepts in groups of at least two linked by identical phrase tokens:
     class_uri, group_id (smallest class_uri of the group), group_size."""
-    edges = phrases.select(F.col("class_uri").alias("node"), F.col("tokens_text").alias("link"))
-    comps = connected_components(edges)
+    members = phrases.select(F.col("class_uri").alias("node"), F.col("tokens_text").alias("via"))
+    comps = connected_components(link_through(members))
     sizes = comps.groupBy("group_id").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return (
-        comps.join(sizes, "group_id")
-        .where(F.col("group_size") >= 2)
-        .select(F.col("node").alias("class_uri"), "group_id", "group_size")
+    return comps.join(sizes, "group_id").select(
+        F.col("node").alias("class_uri"), "group_id", "group_size"
     )

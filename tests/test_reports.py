@@ -34,12 +34,13 @@ def test_heavy_values_exact_and_complete(spark):
     assert got == want
 
 
-def test_connected_components_against_union_find(spark):
-    edges = [("a", "p1"), ("b", "p1"), ("b", "p2"), ("c", "p2"), ("d", "p3"), ("e", "p4"),
-             ("f", "p4"), ("g", "p5")]
-    df = spark.createDataFrame(edges, "node string, link string")
-    got = {r.node: r.group_id for r in groups.connected_components(df).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "e", "g": "g"}
+def test_components_over_shared_phrases(spark):
+    members = [("a", "p1"), ("b", "p1"), ("b", "p2"), ("c", "p2"), ("d", "p3"), ("e", "p4"),
+               ("f", "p4"), ("g", "p5")]
+    df = spark.createDataFrame(members, "node string, via string")
+    linked = groups.connected_components(groups.link_through(df))
+    got = {r.node: r.group_id for r in linked.collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "e": "e", "f": "e"}
 
 
 def test_top_values_ties_and_limit(spark):
