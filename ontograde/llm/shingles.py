@@ -93,17 +93,17 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     end = np.flatnonzero(~gap & (first[1:] | np.concatenate((gap[1:], [True])))) + 1
     if not len(start):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    powers, inverses = _tables(len(data))
+    powers, inverses = _tables(len(data) + size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
     word = mix((sums[end] - sums[start]) * inverses[start])
     row = np.searchsorted(offsets, start, side="right") - 1
     total, inside = word.copy(), np.ones(len(word), dtype=bool)
     for step in range(1, size):
-        inside[len(word) - step:] = False
-        inside[:len(word) - step] = row[:len(word) - step] == row[step:]
-        following = np.where(inside[:len(word) - step], word[step:], np.uint64(0))
-        total[:len(word) - step] += following * powers[step]
+        reach = max(0, len(word) - step)
+        inside = np.zeros(len(word), dtype=bool)
+        inside[:reach] = row[:reach] == row[step:]
+        total[:reach] += np.where(inside[:reach], word[step:], np.uint64(0)) * powers[step]
     opening = np.concatenate(([True], row[1:] != row[:-1]))
     keep = inside | opening
     return row[keep], mix(total[keep])
