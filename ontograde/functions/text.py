@@ -65,6 +65,13 @@ def is_profiled(field: T.StructField) -> bool:
     )
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """The UTC date and time of an instant, without passing through the session's time zone, where
+    two instants can share one local time when clocks go back."""
+    seconds = (F.unix_micros(instant).cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast(T.TimestampNTZType()) + F.make_dt_interval(secs=seconds)
+
+
 def value_text(value: Column, data_type: T.DataType) -> Column:
     """A cell as profiled text.
 
@@ -74,10 +81,7 @@ def value_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, T.TimestampType):
-        wall_utc = F.convert_timezone(
-            F.current_timezone(), F.lit("UTC"), value.cast(T.TimestampNTZType())
-        )
-        return wall_utc.cast(T.StringType())
+        return utc_wall_time(value).cast(T.StringType())
     return value.cast(T.StringType())
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ontograde.functions.text import clean_description, clean_ontology_name
+from ontograde.functions.text import clean_description, clean_ontology_name, utc_wall_time
 
 RECOMMENDATION_SCHEMA = T.ArrayType(
     T.StructType(
@@ -74,16 +74,19 @@ ONTOLOGY_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
 
 
 def is_json(body: Column) -> Column:
-    """Whether the body is well-formed JSON (any value, including `null`)."""
-    return body.isNotNull() & F.try_parse_json(body).isNotNull()
+    """Whether the whole body is well-formed JSON (any value, including `null`). Trailing text makes
+    it malformed; a repeated name doesn't. The body is put before a marker in an object, which can
+    only be read when everything in front of it is complete."""
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
+    return F.coalesce(F.get_json_object(wrapped, "$.end") == "1", F.lit(False))
 
 
 def is_json_array(body: Column) -> Column:
-    return F.json_array_length(body).isNotNull()
+    return is_json(body) & F.json_array_length(body).isNotNull()
 
 
 def is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+    return is_json(body) & F.json_object_keys(body).isNotNull()
 
 
 def latest_bodies(responses: DataFrame) -> DataFrame:
@@ -200,8 +203,7 @@ def quarantine(responses: DataFrame, source: str) -> DataFrame:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone is."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast(T.TimestampNTZType()))
-    return F.to_date(wall)
+    return F.to_date(utc_wall_time(ts))
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:

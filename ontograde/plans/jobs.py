@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ontograde.operators import columns, dictionary, dominance, indicators, vocabulary
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.plans import profile as prof
-from ontograde.sources.feeds import read_batch, read_table
+from ontograde.sources.feeds import read_batch, read_table, table_path
 from ontograde.sources.store import ResultStore, fresh_store, shared_dir
 
 SPECIMEN = "specimen_valid"
@@ -86,9 +86,10 @@ def read_feed_batch(spark: SparkSession, tables_dir: str, batch: str = EXAMPLE_B
 
 
 def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both feeds' columns with position, SQL type and whether values are profiled."""
-    t = Tables(spark, tables_dir)
-    cats = [columns.column_catalog(spark, t.feed(f), f) for f in FEEDS]
+    """Both feeds' columns as their files store them, with position, SQL type and whether values are
+    profiled."""
+    cats = [columns.column_catalog(spark, spark.read.parquet(table_path(tables_dir, f)), f)
+            for f in FEEDS]
     return cats[0].unionByName(cats[1])
 
 
@@ -382,7 +383,7 @@ def profile_all_feeds(spark: SparkSession, tables_dir: str, batch: str = EXAMPLE
 
 
 def incremental_term_annotations(spark: SparkSession, tables_dir: str,
-                                 batches_per_step: int = 10) -> DataFrame:
+                                 batches_per_step: int = 1) -> DataFrame:
     """Keeps a stored table of annotated value texts, adding each arriving step of batches'
     unseen texts only. Merging k batches at once gives the same store as merging them one by
     one, since a text's first batch is the earliest of the step that holds it."""

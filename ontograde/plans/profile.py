@@ -42,7 +42,7 @@ from ontograde.operators.indicators import (
     valid_match,
 )
 from ontograde.operators.vocabulary import Vocabulary
-from ontograde.sources.store import ResultStore, Staged
+from ontograde.sources.store import RUN_COLUMN, ResultStore, Staged
 
 DOMINANT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("feed_name", "field_name", "ontology_uri", "ts")]
@@ -90,7 +90,7 @@ def read_staged(store: ResultStore, staged: Staged, schema: T.StructType,
                 batch_col: str = "ts") -> DataFrame:
     """The rows of a run that is written but not necessarily committed."""
     base = store.table_path(staged.table)
-    data = store.spark.read.schema(schema).parquet(f"{base}/run={staged.run}")
+    data = store.spark.read.schema(schema).parquet(f"{base}/{RUN_COLUMN}={staged.run}")
     return data.where(qcol(batch_col).isin(list(staged.batches))).select(
         *[qcol(f.name) for f in schema.fields]
     )

@@ -39,7 +39,7 @@ def fetch_responses(keys: DataFrame, fetch: Callable[[str], str],
                     errors.append(None)
                 except Exception as exc:
                     bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
+                    errors.append(f"{type(exc).__name__}: {exc}")
                 times.append(pd.Timestamp.now(tz="UTC"))
             yield pd.DataFrame({"key": pdf["key"], "body": bodies, "error": errors,
                                 "fetched_at": times})

@@ -2,7 +2,7 @@
 
 Layout under one root folder (any Hadoop-compatible path shared by the cluster)::
 
-    <root>/<table>/run=<run id>/part-*.parquet
+    <root>/<table>/store_run=<run id>/part-*.parquet
     <root>/_commits/commit=<run id>/part-*.parquet
 
 Rows keep their feed and batch columns; a run's files are clustered by them, so reading one batch
@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+#: The column that the folder layout adds to stored tables. Tables can't have one of their own.
+RUN_COLUMN = "store_run"
+#: Result tables that several feeds share name the feed and this batch column. A table with another
+#: batch column holds one feed's own rows, where `feed_name` would be a column of the feed.
+SHARED_BATCH_COLUMN = "ts"
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -61,9 +66,8 @@ def new_run_id() -> str:
 
 
 def with_run_column(schema: T.StructType) -> T.StructType:
-    """The data schema plus the `run` column that the folder layout supplies."""
-    return T.StructType([f for f in schema.fields if f.name != "run"]
-                        + [T.StructField("run", T.StringType())])
+    """The data schema plus the run column that the folder layout supplies."""
+    return T.StructType([*schema.fields, T.StructField(RUN_COLUMN, T.StringType())])
 
 
 class ResultStore:
@@ -87,12 +91,14 @@ class ResultStore:
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+        if RUN_COLUMN in df.columns:
+            raise ValueError(f"{table} can't be stored: {RUN_COLUMN} is a column of the store")
         run = new_run_id()
         parts = (["feed_name"] if "feed_name" in df.columns else []) + [batch_col]
         # Rebalancing by feed and batch clusters each batch in few files; adaptive execution
         # merges small outputs and splits a large batch over several tasks.
         df.hint("rebalance", *parts).write.mode("errorifexists").parquet(
-            f"{self.table_path(table)}/run={run}"
+            f"{self.table_path(table)}/{RUN_COLUMN}={run}"
         )
         return Staged(table, feed, tuple(batches), run, mode)
 
@@ -159,11 +165,11 @@ class ResultStore:
         batches = list(batches) if batches is not None else None
         if visible is None:
             visible = [tuple(r) for r in self.visible_runs(table, feed, batches).collect()]
-        has_feed = "feed_name" in schema.fieldNames()
+        has_feed = batch_col == SHARED_BATCH_COLUMN and "feed_name" in schema.fieldNames()
         if not visible:
             return self.spark.createDataFrame([], schema)
         runs = sorted({r for _, _, r in visible})
-        paths = [f"{self.table_path(table)}/run={r}" for r in runs]
+        paths = [f"{self.table_path(table)}/{RUN_COLUMN}={r}" for r in runs]
         full = with_run_column(schema)
         data = self.spark.read.schema(full).option("basePath", self.table_path(table)).parquet(
             *paths
@@ -171,7 +177,7 @@ class ResultStore:
         keys = self.spark.createDataFrame(
             visible, "vis_feed string, vis_ts string, vis_run string"
         )
-        cond = (data["run"] == keys["vis_run"]) & (data[batch_col] == keys["vis_ts"])
+        cond = (data[RUN_COLUMN] == keys["vis_run"]) & (data[batch_col] == keys["vis_ts"])
         if has_feed:
             cond = cond & (data["feed_name"] == keys["vis_feed"])
         rows = data.join(F.broadcast(keys), cond, "left_semi")
@@ -198,6 +204,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through the Hadoop file system of the session."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).getFileStatus(p).isDirectory()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: `spark.checkpoint.dir`.
 

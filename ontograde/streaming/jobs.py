@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ontograde.plans.jobs import SPECIMEN, Tables
+from ontograde.sources.feeds import table_path
 from ontograde.sources.schemas import SPECIMEN_SCHEMA
-from ontograde.sources.store import fresh_store
+from ontograde.sources.store import fresh_store, is_folder
 from ontograde.streaming.profile import StreamingProfile, read_feed_stream
 
 
-def streaming_profile(spark: SparkSession, tables_dir: str, name: str,
-                      file_pattern: str = f"{SPECIMEN}.parquet") -> StreamingProfile:
-    """Runs the streaming profile of specimen_valid over the files now in `tables_dir`."""
+def feed_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of specimen_valid's files: a feed is one file or a folder of them."""
+    path = table_path(tables_dir, SPECIMEN)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{SPECIMEN}.parquet")
+
+
+def streaming_profile(spark: SparkSession, tables_dir: str, name: str) -> StreamingProfile:
+    """Runs the streaming profile of specimen_valid over the files it has now."""
     t = Tables(spark, tables_dir)
     store = fresh_store(spark, name)
     profile = StreamingProfile(spark, SPECIMEN, SPECIMEN_SCHEMA, t.vocab, store)
-    stream = read_feed_stream(spark, tables_dir, SPECIMEN_SCHEMA, file_pattern)
+    folder, pattern = feed_files(spark, tables_dir)
+    stream = read_feed_stream(spark, folder, SPECIMEN_SCHEMA, pattern)
     profile.run(stream, f"{store.root}/_stream_checkpoint")
     return profile
 

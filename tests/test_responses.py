@@ -156,3 +156,11 @@ def test_vocabulary_answers_decode_to_the_vocabulary_annotation(spark):
            for r in responses.decode_recommendations(answers).collect()}
     assert got == {"red bolt": ("urn:onto:colour", "red")}
     assert {r.key: r.body for r in answers.collect()}["zzz"] == "[]"
+
+
+def test_only_complete_json_counts(spark):
+    good = ['{"a":1,"a":2}', "null", "[]", '""', " 3 ", '{"a":"}"}']
+    bad = ['{"prefLabel":"P"} x', "{oops", "", '{"a":1', "[1] 2"]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    got = {r.body for r in df.where(responses.is_json(F.col("body"))).collect()}
+    assert got == set(good)

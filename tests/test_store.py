@@ -34,3 +34,12 @@ def test_uncommitted_runs_are_invisible(spark, scratch):
     assert _read(store) == [("a", 1, "x")]
     counts = {r.ts: r.rows for r in store.row_counts("t", SCHEMA, "a", ["x", "y"]).collect()}
     assert counts == {"x": 1, "y": 0}
+
+
+def test_feed_columns_named_run_and_feed_name_round_trip(spark, scratch):
+    schema = T.StructType().add("run", "string").add("feed_name", "string").add("processing_dttm", "string")
+    rows = [("r1", "other", "1"), ("r2", None, "1")]
+    store = ResultStore(spark, scratch)
+    store.write("own", spark.createDataFrame(rows, schema), "f", ["1"], batch_col="processing_dttm")
+    got = store.read("own", schema, "f", ["1"], batch_col="processing_dttm").collect()
+    assert sorted(tuple(r) for r in got) == rows

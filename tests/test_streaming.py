@@ -41,3 +41,21 @@ def test_replayed_micro_batch_is_skipped(spark, scratch):
     sp.process(feed, 0)
     got = {(r.field_name, r.field_value): r.frequency for r in sp.frequencies().collect()}
     assert got[("shade", "red")] == 2
+
+
+def test_a_feed_of_several_files_streams_like_one_table(spark, data_root, scratch):
+    import os
+
+    from ontograde.operators import columns
+    from ontograde.plans.jobs import Tables
+    from ontograde.streaming.jobs import streaming_value_frequencies
+
+    small = f"{data_root}/sf0.001"
+    for name in os.listdir(small):
+        if name != "specimen_valid.parquet":
+            os.symlink(f"{small}/{name}", f"{scratch}/{name}")
+    feed = Tables(spark, small).feed()
+    feed.repartition(3).write.parquet(f"{scratch}/specimen_valid.parquet")
+    got = streaming_value_frequencies(spark, scratch)
+    want = columns.value_frequencies(feed, nonblank=True).select(got.columns)
+    assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0

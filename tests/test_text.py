@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontograde.functions.text import (
+    value_text,
     clean_description, clean_ontology_name, is_profiled, join_synonyms, tokens, value_text,
 )
 
@@ -52,3 +53,14 @@ def test_cleaning(spark):
     got = df.select(clean_description(F.col("d")), join_synonyms(F.col("s")),
                     clean_ontology_name(F.col("n"))).collect()
     assert [tuple(r) for r in got] == [("say hi there", "a,b", ""), ("", "", ""), ("x", "", "")]
+
+
+def test_both_hours_of_a_clock_change_stay_apart(spark):
+    df = spark.range(2).select((F.lit(1793511000) + F.col("id") * 3600).cast("timestamp").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(value_text(F.col("t"), T.TimestampType())).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2026-11-01 05:30:00", "2026-11-01 06:30:00"]
