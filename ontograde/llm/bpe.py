@@ -26,7 +26,7 @@ WORDS = regex.compile(
 )
 #: Parts of a word up to which the ranks are scanned.
 SHORT = 128
-#: Words whose tokens a task remembers before it starts afresh; bounds memory, not results.
+#: Words whose tokens a task remembers before it sets them aside; bounds memory, not results.
 REMEMBERED = 1 << 18
 _NONE = 1 << 60
 
@@ -40,16 +40,21 @@ def byte_letters() -> list[str]:
 
 
 class _Words(dict):
-    """Packed token ids of the words seen so far."""
+    """Packed token ids of the words seen lately. A full table is set aside, and words found there
+    come back, so only words that have become rare are merged again."""
 
     def __init__(self, encode):
         self.encode = encode
+        self.aside = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        packed = np.array(self.encode(word.encode()), dtype="<u4").tobytes()
+        packed = self.aside.get(word)
+        if packed is None:
+            packed = np.array(self.encode(word.encode()), dtype="<u4").tobytes()
         if len(word) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.aside = dict(self)
+                self.clear()
             self[word] = packed
         return packed
 
@@ -169,7 +174,8 @@ class TokenColumns:
         def decode(tokens: pa.Array) -> pa.Array:
             return pa.array([shared.value.decode(t.as_py() or b"") for t in tokens], pa.string())
 
-        self._encode, self._decode = encode, decode
+        # Marked so that Spark evaluates it once where its result is used several times.
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (little-endian unsigned 32-bit integers) of a text column."""
