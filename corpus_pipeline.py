@@ -46,8 +46,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     """Adds `ids`, the packed token ids, and `n_tokens`, and replaces the text by what the tokens
     decode to."""
     tokens = bpe.TokenColumns(spark, os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    encoded = docs.withColumn("ids", tokens.encode(F.col("text")))
-    return encoded.withColumn("text", tokens.decode(F.col("ids"))).withColumn(
+    coded = docs.withColumn("text", tokens.round_trip(F.col("text")))
+    return coded.withColumn("ids", F.col("text.ids")).withColumn("text", F.col("text.text")).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -174,8 +174,16 @@ class TokenColumns:
         def decode(tokens: pa.Array) -> pa.Array:
             return pa.array([shared.value.decode(t.as_py() or b"") for t in tokens], pa.string())
 
-        # Marked so that Spark evaluates it once where its result is used several times.
-        self._encode, self._decode = encode.asNondeterministic(), decode
+        @F.arrow_udf("ids binary, text string")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = [shared.value.encode(t.as_py() or "") for t in texts]
+            return pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(shared.value.decode, ids), pa.string())],
+                names=["ids", "text"])
+
+        # Marked so that Spark evaluates them once where a result is used several times.
+        self._encode, self._both = encode.asNondeterministic(), both.asNondeterministic()
+        self._decode = decode
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (little-endian unsigned 32-bit integers) of a text column."""
@@ -184,3 +192,8 @@ class TokenColumns:
     def decode(self, tokens: Column) -> Column:
         """The text of a column of packed token ids."""
         return self._decode(tokens)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of `ids`, the packed token ids of a text column, and `text`, what they decode to.
+        One Python worker does both, which holds the vocabulary once."""
+        return self._both(text.cast("string"))

@@ -67,10 +67,11 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     """Every document encoded and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256.
     `vocabulary` is a tokenizer file; by default the one in the folder TOKENIZER_DIR."""
     tokens = bpe.TokenColumns(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    rows = _table(spark, tables_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", tokens.round_trip(F.col("text")).alias("coded"))
     return rows.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

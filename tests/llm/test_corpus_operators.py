@@ -132,6 +132,10 @@ def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(spark):
     columns = bpe.TokenColumns(spark, path)
     docs = spark.createDataFrame([(t,) for t in [*texts[:50], None]], "text string")
     assert docs.where(columns.decode(columns.encode(F.col("text"))) != F.coalesce("text", F.lit(""))).count() == 0
+    coded = docs.withColumn("coded", columns.round_trip(F.col("text")))
+    same = (F.col("coded.text") == F.coalesce("text", F.lit(""))) & (
+        F.col("coded.ids") == columns.encode(F.col("text")))
+    assert coded.where(same).count() == 51
 
 
 def test_license_notices_are_found_anywhere_once_each(spark):
