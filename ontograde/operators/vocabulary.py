@@ -41,9 +41,11 @@ PREF_WEIGHT = 10
 SYN_WEIGHT = 5
 MULTI_WORD_BONUS = 3
 
-# Largest vocabulary-derived table that is broadcast to every executor; above it the matching
-# joins shuffle instead.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest vocabulary, in bytes of text, whose derived tables are broadcast to every executor; above
+# it the matching joins shuffle instead.
+MAX_BROADCAST_BYTES = 256 << 20
+# What a derived row takes besides its texts.
+ROW_BYTES = 64
 
 HIT_COLUMNS = ["start", "n_tokens", "class_uri", "ontology_uri", "match_type", "phrase"]
 
@@ -111,26 +113,30 @@ def concept_reference(concepts: DataFrame, ontologies: DataFrame,
 class Vocabulary:
     """The matching side of annotation, derived once from the concept and ontology tables.
 
-    Whether the derived tables are broadcast is decided once, from an upper bound on the number of
-    phrases (one per concept plus one per synonym) computed by a single aggregate over `concepts`.
+    Whether the derived tables are broadcast is decided once, from an upper bound on their bytes
+    computed by a single aggregate over `concepts`.
     """
 
     def __init__(self, concepts: DataFrame, ontologies: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.concepts = concepts
         self.ontologies = ontologies
-        self.max_broadcast_rows = max_broadcast_rows
+        self.max_broadcast_bytes = max_broadcast_bytes
         self._small: bool | None = None
         self._cached: list[DataFrame] = []
 
     @property
     def small(self) -> bool:
-        """Whether every vocabulary-derived table has at most `max_broadcast_rows` rows."""
+        """Whether every vocabulary-derived table has at most `max_broadcast_bytes` bytes. A phrase
+        row holds its text twice, its tokens and both uris."""
         if self._small is None:
-            bound = self.concepts.agg(
-                F.sum(1 + F.coalesce(F.size("synonyms"), F.lit(0))).alias("phrases")
-            ).first()["phrases"]
-            self._small = (bound or 0) <= self.max_broadcast_rows
+            length = lambda text: F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+            phrases = 1 + F.greatest(F.coalesce(F.size("synonyms"), F.lit(0)), F.lit(0))
+            texts = length(F.col("pref_label")) + length(F.array_join("synonyms", " ")) + length(
+                F.array_join("definitions", " "))
+            uris = length(F.col("class_uri")) + length(F.col("ontology_uri")) + ROW_BYTES
+            bound = self.concepts.agg(F.sum(2 * texts + phrases * uris).alias("bytes")).first()["bytes"]
+            self._small = (bound or 0) <= self.max_broadcast_bytes
         return self._small
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:

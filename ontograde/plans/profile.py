@@ -35,11 +35,13 @@ from ontograde.operators.dictionary import (
 from ontograde.operators.dominance import dominant_ontology
 from ontograde.operators.indicators import (
     drop_feed,
-    matched_pairs,
+    in_dominant,
+    indicator_rows,
     mask_columns,
-    partial_fallback,
+    matched_pairs,
     partial_match,
-    valid_match,
+    preferred_only,
+    when_empty,
 )
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.sources.store import RUN_COLUMN, ResultStore, Staged
@@ -96,6 +98,29 @@ def read_staged(store: ResultStore, staged: Staged, schema: T.StructType,
     )
 
 
+def in_known_ontologies(store: ResultStore, dictionary: DataFrame, dominant: DataFrame,
+                        feed_name: str, batches: Sequence[str]) -> DataFrame:
+    """Dictionary rows whose ontology was dominant anywhere by the time of their batch.
+
+    Ontologies dominant in other stored batches, of any feed, count for every row; those of the
+    present batches count from their own batch on, in the order of `batches`. Profiling batches
+    together therefore gives the same rows as profiling them one after the other.
+    """
+    spark = store.spark
+    order = F.broadcast(spark.createDataFrame(
+        [(b, i) for i, b in enumerate(batches)], "ts string, position int"))
+    stored = store.read("dominant_ontology", DOMINANT_SCHEMA).where(
+        (F.col("feed_name") != feed_name) | ~F.col("ts").isin(list(batches))
+    ).select("ontology_uri", F.lit(-1).alias("since"))
+    present = dominant.join(order, "ts").select("ontology_uri", F.col("position").alias("since"))
+    known = stored.unionByName(present).groupBy("ontology_uri").agg(F.min("since").alias("since"))
+    return (
+        dictionary.join(order, "ts").join(known, "ontology_uri")
+        .where(F.col("since") <= F.col("position"))
+        .select(*dictionary.columns)
+    )
+
+
 def profile(
     spark: SparkSession,
     feed: DataFrame,
@@ -113,7 +138,8 @@ def profile(
 ) -> list[Staged]:
     """Profiles the given batches of a feed (all batches when None) into `store`.
 
-    `scope` and `fallback` choose the indicator semantics (see `operators.indicators`). `outputs`
+    `scope` and `fallback` choose the indicator semantics (see `operators.indicators`); the global
+    scope also counts ontologies dominant in what `store` already holds. `outputs`
     limits which of the six tables are written; `commit=False` leaves the runs staged and
     invisible. With `validate`, the request is checked before anything is written (see
     `require_valid_request`). Returns the staged runs.
@@ -159,7 +185,9 @@ def profile(
         if no_match_t in wanted:
             stage(no_match_t, mask_columns(rows, matched_pairs(dictionary), batch_col))
         if {valid_t, partial_t} & wanted:
-            valid = valid_match(dictionary, dominant, scope)
+            eligible = (in_known_ontologies(store, dictionary, dominant, feed_name, batches)
+                        if scope == "global" else in_dominant(dictionary, dominant, scope))
+            valid = indicator_rows(preferred_only(eligible))
             if valid_t in wanted:
                 v_run = stage(valid_t, drop_feed(valid))
                 valid = read_staged(store, v_run, INDICATOR_SCHEMA, "processing_dttm").withColumn(
@@ -168,7 +196,8 @@ def profile(
             if partial_t in wanted:
                 partial = partial_match(dictionary, valid)
                 if fallback:
-                    partial = partial_fallback(partial, dictionary, dominant, scope)
+                    partial = when_empty(partial, indicator_rows(eligible),
+                                         ["feed_name", "processing_dttm"])
                 stage(partial_t, drop_feed(partial))
     if commit:
         store.commit(staged)

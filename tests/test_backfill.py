@@ -29,6 +29,23 @@ def test_backfill_resumes_and_is_idempotent(spark, scratch):
     assert dom.where(F.col("ts") == "b1").count() == 3
 
 
+def test_global_scope_gives_the_same_rows_at_any_chunk_size(spark, scratch):
+    # "shade" is dominated by colours in b0 and by hardware in b1, so b1's colour counts only
+    # because of the batch before it, and b0's hardware value there doesn't count.
+    rows = [(1, "red", "b0"), (2, "blue", "b0"), (3, "bolt", "b0"),
+            (4, "bolt", "b1"), (5, "gear", "b1"), (6, "red", "b1")]
+    feed = spark.createDataFrame(rows, "n int, shade string, processing_dttm string")
+    found = []
+    for size in (1, 2):
+        store = ResultStore(spark, f"{scratch}/{size}")
+        bf.backfill(spark, feed, "items", _vocab(spark), store, ["b0", "b1"], chunk_size=size,
+                    scope="global")
+        valid = prof.stored_output(store, "items", feed.schema, "items_semantic_valid_match")
+        found.append({(r.processing_dttm, r.field_value) for r in valid.collect()})
+    assert found[0] == found[1] == {
+        ("b0", "red"), ("b0", "blue"), ("b1", "bolt"), ("b1", "gear"), ("b1", "red")}
+
+
 def test_term_store_first_batch_and_no_reannotation(spark, scratch):
     store = ResultStore(spark, scratch)
     feed = items(spark)

@@ -68,7 +68,7 @@ def test_best_annotation_property(spark, texts):
 
 
 def test_large_vocabulary_path_without_broadcast(spark):
-    vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_rows=1)
+    vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=1)
     assert not vocab.small
     phrases = brute.phrases(concept_rows())
     got = sorted(tuple(r) for r in annotate(_terms(spark, TEXTS), "term", ["term"], vocab).collect())
