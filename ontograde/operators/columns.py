@@ -109,10 +109,11 @@ def batch_ids(feed: DataFrame, batch_col: str = BATCH_COLUMN) -> list[str]:
     """Distinct batch ids of a feed in numeric order; a small metadata action."""
     rows = feed.select(qcol(batch_col).alias("ts")).distinct().collect()
     ids = [r.ts for r in rows if r.ts is not None]
-    return sorted(ids, key=_numeric_order)
+    return sorted(ids, key=arrival_order)
 
 
-def _numeric_order(ts: str) -> tuple:
+def arrival_order(ts: str) -> tuple:
+    """Sort key of batch ids: as numbers, then ids that are no numbers."""
     try:
         return (0, float(ts), ts)
     except ValueError:

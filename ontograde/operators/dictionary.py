@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontograde.operators.columns import BATCH_COLUMN, value_frequencies
+from ontograde.operators.responses import CachedAnswers, dictionary_from_responses
 from ontograde.operators.vocabulary import Vocabulary, annotate, name_terms
 
 INSTANCE_COLUMNS = [
@@ -38,13 +39,16 @@ SCHEMA_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SCHEMA_C
 FREQUENCY_KEYS = ["ts", "field_name", "field_value", "frequency"]
 
 
-def dictionary_from_frequencies(frequencies: DataFrame, vocab: Vocabulary,
+def dictionary_from_frequencies(frequencies: DataFrame, vocab: Vocabulary | CachedAnswers,
                                 feed_name: str) -> DataFrame:
     """Instance dictionary rows for a non-blank histogram `(ts, field_name, field_value, frequency)`.
 
     Values without a hit give no row. frequency is carried through the annotation as a key, so no
     join back to the histogram is needed.
     """
+    if isinstance(vocab, CachedAnswers):
+        return dictionary_from_responses(frequencies, vocab.annotations, vocab.concepts,
+                                         vocab.ontology_names, feed_name)
     best = annotate(frequencies, "field_value", FREQUENCY_KEYS, vocab)
     ref = vocab.reference.select("class_uri", "instance_description", "ontology_name")
     return best.join(ref, "class_uri", "left").select(
@@ -61,7 +65,7 @@ def dictionary_from_frequencies(frequencies: DataFrame, vocab: Vocabulary,
     )
 
 
-def instance_dictionary(batch_rows: DataFrame, vocab: Vocabulary, feed_name: str,
+def instance_dictionary(batch_rows: DataFrame, vocab: Vocabulary | CachedAnswers, feed_name: str,
                         batch_col: str = BATCH_COLUMN) -> DataFrame:
     """For each distinct non-blank value of each profiled column, per batch: its row count and
     the concept it matches. Works for one batch or many; `ts` tells them apart."""
@@ -69,11 +73,14 @@ def instance_dictionary(batch_rows: DataFrame, vocab: Vocabulary, feed_name: str
     return dictionary_from_frequencies(freqs, vocab, feed_name)
 
 
-def schema_dictionary(spark: SparkSession, schema: T.StructType, vocab: Vocabulary,
+def schema_dictionary(spark: SparkSession, schema: T.StructType, vocab: Vocabulary | CachedAnswers,
                       feed_name: str, batch_id: str) -> DataFrame:
     """Each matching column name, with the concept it names. Reads no rows of the feed."""
     terms = name_terms(spark, schema)
-    best = annotate(terms, "term", ["field_name", "term"], vocab)
+    if isinstance(vocab, CachedAnswers):
+        best = terms.join(vocab.annotations, "term")
+    else:
+        best = annotate(terms, "term", ["field_name", "term"], vocab)
     ref = vocab.reference.select("class_uri", "pref_label", "schema_description", "synonyms")
     return best.join(ref, "class_uri", "left").select(
         F.lit(feed_name).alias("feed_name"),

@@ -14,12 +14,19 @@ Every body is parsed by Spark on the executors; broken bodies give no row and ne
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ontograde.functions.text import clean_description, clean_ontology_name, utc_wall_time
+from ontograde.functions.text import (
+    clean_description,
+    clean_ontology_name,
+    join_synonyms,
+    schema_description,
+    utc_wall_time,
+)
 
 RECOMMENDATION_SCHEMA = T.ArrayType(
     T.StructType(
@@ -240,6 +247,38 @@ def pending_keys(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     return candidates.select("key").distinct().join(cached, "key", "left_anti")
 
 
+class CachedAnswers:
+    """Cached service answers in the place of a vocabulary: a profile takes either.
+
+    A text's annotation is the cached answer whose key equals the text exactly; texts never looked
+    up have none.
+    """
+
+    def __init__(self, recommendations: DataFrame, classes: DataFrame, ontologies: DataFrame):
+        self.recommendations = recommendations
+        self.classes = classes
+        self.ontologies = ontologies
+
+    @cached_property
+    def annotations(self) -> DataFrame:
+        return decode_recommendations(self.recommendations)
+
+    @cached_property
+    def concepts(self) -> DataFrame:
+        return decode_class_details(self.classes)
+
+    @cached_property
+    def ontology_names(self) -> DataFrame:
+        return decode_ontology_names(self.ontologies)
+
+    @cached_property
+    def reference(self) -> DataFrame:
+        """What the schema dictionary shows of each class."""
+        return self.concepts.select(
+            "class_uri", "pref_label", schema_description(F.col("definitions")).alias("schema_description"),
+            join_synonyms(F.col("synonyms")).alias("synonyms"))
+
+
 def dictionary_from_responses(frequencies: DataFrame, annotations: DataFrame,
                               concepts: DataFrame, ontology_names: DataFrame,
                               feed_name: str) -> DataFrame:

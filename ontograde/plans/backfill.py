@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontograde.functions.text import is_blank
 from ontograde.operators import columns
 from ontograde.operators.vocabulary import Vocabulary, annotate
-from ontograde.plans.profile import output_names, profile
+from ontograde.plans.profile import output_names, output_specs, profile
 from ontograde.sources.store import ResultStore
 
 DEFAULT_CHUNK = 16
@@ -53,6 +53,32 @@ def backfill(spark: SparkSession, feed: DataFrame, feed_name: str, vocab: Vocabu
     return pending
 
 
+def erase_rows(spark: SparkSession, feed: DataFrame, feed_name: str, vocab: Vocabulary,
+               store: ResultStore, gone: Column, chunk_size: int = DEFAULT_CHUNK) -> list[str]:
+    """Makes a feed's stored profile read as if the rows where `gone` is true had never arrived.
+
+    Only stored batches with such rows are profiled again, from the rows that remain; a batch left
+    without rows keeps no results. Returns these batches. The feed itself isn't changed, so later
+    profiles must leave the rows out too. Replaced runs stay on disk until the store's owner deletes
+    the folders that `ResultStore.replaced_runs` names.
+    """
+    gone = F.coalesce(gone, F.lit(False))
+    stored = {r.ts for r in store.visible_runs("dd_instance", feed_name).select("ts").collect()}
+    affected = [b for b in columns.batch_ids(feed.where(gone)) if b in stored]
+    remaining = feed.where(~gone)
+    present = set(columns.batch_ids(remaining))
+    kept = [b for b in affected if b in present]
+    for i in range(0, len(kept), chunk_size):
+        profile(spark, remaining, feed_name, vocab, store, kept[i:i + chunk_size])
+    emptied = [b for b in affected if b not in present]
+    if emptied:
+        store.commit([
+            store.stage(spec.table, spark.createDataFrame([], spec.schema), feed_name, emptied,
+                        spec.batch_col)
+            for spec in output_specs(feed_name, feed.schema).values()])
+    return affected
+
+
 TERM_STORE = "term_annotations"
 TERM_SCHEMA = T.StructType(
     [

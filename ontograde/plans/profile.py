@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontograde.functions.text import qcol
-from ontograde.operators.columns import BATCH_COLUMN, batch_ids
+from ontograde.operators.columns import BATCH_COLUMN, arrival_order, batch_ids
 from ontograde.operators.dictionary import (
     INSTANCE_SCHEMA,
     SCHEMA_SCHEMA,
@@ -43,6 +43,7 @@ from ontograde.operators.indicators import (
     preferred_only,
     when_empty,
 )
+from ontograde.operators.responses import CachedAnswers
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.sources.store import RUN_COLUMN, ResultStore, Staged
 
@@ -121,11 +122,50 @@ def in_known_ontologies(store: ResultStore, dictionary: DataFrame, dominant: Dat
     )
 
 
+@dataclass
+class History:
+    """What a feed's batches knew by the time they arrived.
+
+    Batches count in the order of their ids read as numbers, whether they are stored already or
+    belong to the present profile, so profiling them together or one by one gives the same rows.
+    """
+
+    store: ResultStore
+    feed_name: str
+    batches: Sequence[str]
+
+    def __post_init__(self) -> None:
+        stored = self.store.visible_runs("dominant_ontology", self.feed_name).select("ts").distinct()
+        self.earlier = sorted({r.ts for r in stored.collect()} - set(self.batches))
+        ids = sorted([*self.earlier, *self.batches], key=arrival_order)
+        self.order = F.broadcast(self.store.spark.createDataFrame(
+            [(b, i) for i, b in enumerate(ids)], "ts string, position int"))
+
+    def _by_then(self, rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """`rows` with (left_semi) or without (left_anti) a fact from their batch or an earlier one."""
+        since = facts.join(self.order, "ts").groupBy(*keys).agg(F.min("position").alias("since"))
+        placed = rows.join(self.order, "ts").join(since, keys, "left")
+        known = F.coalesce(F.col("since") <= F.col("position"), F.lit(False))
+        return placed.where(known if how == "left_semi" else ~known).select(*rows.columns)
+
+    def established(self, dictionary: DataFrame, dominant: DataFrame) -> DataFrame:
+        """Dictionary rows whose ontology dominated any column of their batch or an earlier one."""
+        stored = self.store.read("dominant_ontology", DOMINANT_SCHEMA, self.feed_name, self.earlier)
+        return self._by_then(dictionary, stored.unionByName(dominant), ["ontology_uri"], "left_semi")
+
+    def never_valid(self, dictionary: DataFrame, valid: DataFrame) -> DataFrame:
+        """Dictionary rows whose value was valid neither in their batch nor in an earlier one."""
+        stored = self.store.read(f"{self.feed_name}_semantic_valid_match", INDICATOR_SCHEMA,
+                                 self.feed_name, self.earlier, "processing_dttm")
+        facts = stored.unionByName(valid.select(*stored.columns)).withColumnRenamed("processing_dttm", "ts")
+        return self._by_then(dictionary, facts, ["field_name", "field_value"], "left_anti")
+
+
 def profile(
     spark: SparkSession,
     feed: DataFrame,
     feed_name: str,
-    vocab: Vocabulary,
+    vocab: Vocabulary | CachedAnswers,
     store: ResultStore,
     batches: Sequence[str] | None = None,
     scope: str = "column",
@@ -139,7 +179,9 @@ def profile(
     """Profiles the given batches of a feed (all batches when None) into `store`.
 
     `scope` and `fallback` choose the indicator semantics (see `operators.indicators`); the global
-    scope also counts ontologies dominant in what `store` already holds. `outputs`
+    scope also counts ontologies dominant in what `store` already holds. The history scope judges
+    each batch by what the feed's batches up to it have shown (see `History`): an ontology that
+    dominated any column counts everywhere, and a value once valid is no longer partial. `outputs`
     limits which of the six tables are written; `commit=False` leaves the runs staged and
     invisible. With `validate`, the request is checked before anything is written (see
     `require_valid_request`). Returns the staged runs.
@@ -185,8 +227,13 @@ def profile(
         if no_match_t in wanted:
             stage(no_match_t, mask_columns(rows, matched_pairs(dictionary), batch_col))
         if {valid_t, partial_t} & wanted:
-            eligible = (in_known_ontologies(store, dictionary, dominant, feed_name, batches)
-                        if scope == "global" else in_dominant(dictionary, dominant, scope))
+            history = History(store, feed_name, batches) if scope == "history" else None
+            if history:
+                eligible = history.established(dictionary, dominant)
+            elif scope == "global":
+                eligible = in_known_ontologies(store, dictionary, dominant, feed_name, batches)
+            else:
+                eligible = in_dominant(dictionary, dominant, scope)
             valid = indicator_rows(preferred_only(eligible))
             if valid_t in wanted:
                 v_run = stage(valid_t, drop_feed(valid))
@@ -194,7 +241,8 @@ def profile(
                     "feed_name", F.lit(feed_name)
                 )
             if partial_t in wanted:
-                partial = partial_match(dictionary, valid)
+                partial = (indicator_rows(history.never_valid(dictionary, valid)) if history
+                           else partial_match(dictionary, valid))
                 if fallback:
                     partial = when_empty(partial, indicator_rows(eligible),
                                          ["feed_name", "processing_dttm"])

@@ -153,6 +153,15 @@ class ResultStore:
             .distinct()
         )
 
+    def replaced_runs(self) -> DataFrame:
+        """(table_name, run, path) of committed runs of which no batch is visible any more, so that
+        their folders can be deleted."""
+        committed = self.commits().select("table_name", "run").distinct()
+        tables = [r.table_name for r in committed.select("table_name").distinct().collect()]
+        runs = committed.join(self.visible_runs(tables), ["table_name", "run"], "left_anti")
+        return runs.withColumn("path", F.concat(
+            F.lit(f"{self.root}/"), "table_name", F.lit(f"/{RUN_COLUMN}="), "run"))
+
     def read(self, table: str, schema: T.StructType, feed: str | None = None,
              batches: Iterable[str] | None = None, batch_col: str = "ts",
              visible: list[tuple[str, str, str]] | None = None) -> DataFrame:
