@@ -9,12 +9,16 @@ since the reduction is a maximum.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ontograde.operators.responses import current_answers
-from ontograde.sources.store import ResultStore
+from ontograde.operators.responses import current_answers, decode_recommendations
+from ontograde.sources.service import fetch_responses
+from ontograde.sources.store import ResultStore, new_run_id
 
 CACHE_TABLE = "response_cache"
 CACHE_SCHEMA = T.StructType(
@@ -53,3 +57,41 @@ class ResponseCache:
         )
         merged = current_answers(both).withColumn("bucket", self._bucket())
         self.store.write(CACHE_TABLE, merged, self.name, touched, batch_col="bucket")
+
+
+FETCH_LOG = "fetched_responses"
+FETCH_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("ts", T.StringType()),
+    ]
+)
+
+
+def fill_caches(store: ResultStore, terms: DataFrame, fetch: Callable[[str, str], str],
+                buckets: int = 16, partitions: int = 4) -> DataFrame:
+    """Asks a service for the terms (`key`) that the caches in `store` lack, then for the classes and
+    ontologies that the cached answers name.
+
+    `fetch(kind, key)` returns a body; `kind` is 'recommender', 'class' or 'ontology', which also names
+    the cache. Each call's answer or error is stored before anything reads it, so reading never calls
+    the service again. Keys whose calls failed are asked for again next time. Returns what this run
+    fetched: kind, key, body, error, fetched_at.
+    """
+    run = new_run_id()
+    keys, fetched = terms, None
+    for kind, named_by in (("recommender", "class_uri"), ("class", "ontology_uri"), ("ontology", None)):
+        cache = ResponseCache(store, buckets, kind)
+        answers = fetch_responses(keys, partial(fetch, kind), cache.read(), partitions)
+        store.write(FETCH_LOG, answers.withColumn("ts", F.lit(run)), kind, [run])
+        stored = store.read(FETCH_LOG, FETCH_SCHEMA, kind, [run]).drop("ts")
+        cache.merge(stored)
+        part = stored.select(F.lit(kind).alias("kind"), "*")
+        fetched = part if fetched is None else fetched.unionByName(part)
+        if named_by:
+            annotations = decode_recommendations(ResponseCache(store, buckets, "recommender").read())
+            keys = annotations.select(F.col(named_by).alias("key"))
+    return fetched

@@ -515,27 +515,24 @@ def learned_value_concept_matcher(spark: SparkSession, tables_dir: str,
 
 def fetch_service_responses(spark: SparkSession, tables_dir: str, fetch=None,
                             buckets: int = 16) -> DataFrame:
-    """Answers every non-blank value of specimen_valid that the recommendation cache lacks and
-    merges the answers into a stored cache; returns the answers fetched. With no `fetch`
-    callable the answers come from the local vocabulary, so nothing leaves the cluster."""
-    from ontograde.plans.cache import ResponseCache
-    from ontograde.sources.service import fetch_responses, vocabulary_answers
+    """Answers every non-blank value of specimen_valid that the recommendation cache lacks, and with a
+    service also the classes and ontologies named by the answers: kind, key, body, error, fetched_at.
+
+    `fetch(kind, key)` calls the service (see `plans.cache.fill_caches`). Without it nothing leaves the
+    cluster: the values are answered from the local vocabulary, and these answers enter no cache, so
+    the values stay pending for a real service.
+    """
+    from ontograde.plans.cache import ResponseCache, fill_caches
+    from ontograde.sources.service import vocabulary_answers
 
     t = Tables(spark, tables_dir)
     cached = t.table("recommender_responses")
     cells = columns.value_cells(t.feed())
     keys = cells.where(~is_blank(F.col("field_value"))).select(F.col("field_value").alias("key"))
-    todo = responses.pending_keys(keys, cached)
     if fetch is None:
-        fetched = vocabulary_answers(todo, t.vocab)
-    else:
-        fetched = fetch_responses(todo, fetch)
+        answers = vocabulary_answers(responses.pending_keys(keys, cached), t.vocab)
+        return answers.select(F.lit("recommender").alias("kind"), "*")
     store = fresh_store(spark, "fetched")
-    store.write("fetched_responses", fetched.withColumn("ts", F.lit("fetch")), "recommender",
-                ["fetch"])
-    from ontograde.sources.schemas import RESPONSE_SCHEMA
-
-    answers = store.read("fetched_responses", RESPONSE_SCHEMA.add("ts", "string")).drop("ts")
-    cache = ResponseCache(store, buckets)
-    cache.merge(cached.unionByName(answers))
-    return answers
+    for kind, table in RESPONSE_TABLES.items():
+        ResponseCache(store, buckets, kind).merge(t.table(table))
+    return fill_caches(store, keys, fetch, buckets)
