@@ -195,6 +195,16 @@ def test_quality_counts_match_plain_python_and_labels(spark, data_root):
     assert sum(kept == good for kept, good in judged) >= 0.98 * len(judged)
 
 
+def test_sentences_may_run_over_lines_and_end_in_any_script(spark):
+    rng = random.Random(9)
+    sentence = re.sub(r"((?:\S+ ){7})", r"\1\n", prose(rng, 80)).replace(" \n", "\n")
+    texts = [f"{sentence}{mark}" for mark in (".", "।", "؟", "።", "။")] + [sentence, f"{sentence}.\n \nHome\nAbout us"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = quality.text_quality(rows).orderBy("doc_id").collect()
+    assert [r.kept for r in found] == [True] * 5 + [False, True]
+    assert [r.clean_text for r in found] == [*texts[:5], "", texts[0]]
+
+
 def test_article_text_is_told_from_what_stands_around_it(spark):
     tree = html_text.train(spark)
     page = """<body class=has-sidebar><header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice">We
