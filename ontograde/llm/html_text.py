@@ -23,11 +23,18 @@ from pyspark.sql import functions as F
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
+#: Elements of a formula that hold its symbols; a space keeps them apart, as in fractions.
+FORMULA_PARTS = frozenset("mi mn mo ms mtext".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|math|head|title|iframe|object|canvas|select|textarea|button"
+#: Elements whose content is never text of the page. What RAW ones hold isn't markup. Without an end
+#: tag, ENDLESS ones reach to the end of the page, while of others only the tag is left out.
+ENDLESS = frozenset({"script", "style"})
+RAW = ENDLESS | {"title", "iframe", "textarea"}
+SILENT = RAW | frozenset("noscript template svg object canvas select button annotation annotation-xml".split())
 MAIN_TAGS = frozenset({"article", "main"})
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
 #: Words in an element's class or id that tell what it holds.
@@ -39,11 +46,14 @@ ASIDE_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
+#: A slash that ends the tag, not the value of an attribute.
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"'])[^\s\"'=]*/\Z")
 _HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+")
 #: What an element has beside it doesn't tell what it is: `content has-sidebar` holds content.
@@ -58,7 +68,7 @@ FEATURES = [
 
 def _role(tag: str, rest: str) -> int:
     """1 for an element that holds an article, -1 for one that stands beside it, else 0."""
-    if tag in ("body", "html"):
+    if tag in ("body", "head", "html"):
         return 0
     named = " ".join(_HINT.findall(rest)) if "=" in rest else ""
     hints = {w.lower() for w in _HINT_WORD.findall(_BESIDE.sub("", named))}
@@ -67,6 +77,46 @@ def _role(tag: str, rest: str) -> int:
     return 1 if tag in MAIN_TAGS or hints & MAIN_WORDS else 0
 
 
+def _tokens(html: str) -> list[tuple[int, int, re.Match | None, str]]:
+    """The comments and tags of a page in order: (start, end, match, name of the silent element). Each
+    silent element is one token from its start tag to its end tag; the match is then None."""
+    found: list[tuple[int, int, re.Match | None, str]] = []
+    #: Where silent elements that are still open stand in `found`, and raw ones that end nowhere below.
+    opened: dict[str, list[int]] = {}
+    endless: set[str] = set()
+    at = 0
+    while token := _TOKEN.search(html, at):
+        at = token.end()
+        tag = (token["tag"] or "").lower()
+        if tag not in SILENT:
+            found.append((token.start(), at, token, ""))
+        elif token["close"]:
+            start = token.start()
+            if opened.get(tag):
+                place = opened[tag][-1]
+                start = found[place][0]
+                del found[place:]
+                for places in opened.values():
+                    while places and places[-1] >= place:
+                        places.pop()
+            found.append((start, at, None, tag))
+        elif _SELF_CLOSED.search(token["rest"]):
+            found.append((token.start(), at, None, tag))
+        elif tag in RAW:
+            end = None if tag in endless else _RAW_END[tag].search(html, at)
+            if end:
+                at = end.end()
+            elif tag in ENDLESS:
+                at = len(html)
+            else:
+                endless.add(tag)
+            found.append((token.start(), at, None, tag))
+        else:
+            opened.setdefault(tag, []).append(len(found))
+            found.append((token.start(), at, None, tag))
+    return found
+
+
 def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
     """The text blocks of a page in order: (text, words, words in links, in_article, in_aside).
 
@@ -92,14 +142,14 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
         link_parts.clear()
 
     at = 0
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            parts.append(html[at:token.start()])
+    for start, end, token, silent in _tokens(html):
+        if start > at:
+            parts.append(html[at:start])
             if in_link:
-                link_parts.append(html[at:token.start()])
-        at = token.end()
-        if not token["tag"]:
-            if token["silent"] and token["silent"].lower() not in ("svg", "math"):
+                link_parts.append(html[at:start])
+        at = end
+        if token is None or not token["tag"]:
+            if silent and silent not in ("svg", "annotation", "annotation-xml"):
                 flush()
             continue
         tag, closing = token["tag"].lower(), bool(token["close"])
@@ -107,7 +157,7 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
             if tag == "a":
                 in_link = not closing
                 link_parts.append(" ")
-            elif tag in ("br", "img"):
+            elif tag in ("br", "img") or tag in FORMULA_PARTS and not closing:
                 parts.append(" ")
             continue
         flush()

@@ -215,3 +215,13 @@ def test_article_text_is_told_from_what_stands_around_it(spark):
     judged = [(html_text.main_text(html, tree).split("\n"), article) for html, article in html_text.example_pages()]
     assert sum(set(found) == article for found, article in judged) >= 0.95 * len(judged)
     assert [html_text.main_text(x, tree) for x in (None, "", "<script>x", "<p>plain")] == ["", "", "", "plain"]
+
+
+def test_silent_elements_end_where_they_should():
+    texts = lambda html: [block[0] for block in html_text.blocks(html)]
+    assert texts("<head><title>T</title><body><article>Text <svg class='i'/>goes <svg/>on.</article>") == ["Text goes on."]
+    assert texts("<p>Half: <math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac</annotation></math>.") == ["Half: 1 2."]
+    assert texts("<button>Open<p>One<button>no</button><p>Two<iframe src=x><p>Three") == ["Open", "One", "Two", "Three"]
+    assert texts("<p>A<svg>no<svg>no</svg>no</svg>B<object>no<select>no</object>C<select/>D") == ["AB", "C", "D"]
+    assert texts("<title>About <script></title><p>A<script src='x'/>B<style>p {}") == ["A", "B"]
+    assert len(texts("<button>x<iframe>" * 20000)) == 20000
