@@ -35,14 +35,25 @@ class CharacterClass:
     threshold: float
 
 
-_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LETTERS = _CAPITALS + _SMALL
+#: Hexadecimal digits in capitals and in small letters, keys in one letter case that hold other letters
+#: too, and keys that mix both cases. 32 or more small hexadecimal digits are a known form.
 CLASSES = [
     CharacterClass("0123456789ABCDEF", r"(?<![0-9A-Za-z])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![0-9A-Za-z])",
                    24, 3.0),
+    CharacterClass("0123456789abcdef", r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{24,31}(?![0-9A-Za-z])",
+                   24, 2.8),
+    CharacterClass(_SMALL + "0123456789", r"(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{24,}(?![0-9A-Za-z])",
+                   24, 3.5),
+    CharacterClass(_CAPITALS + "0123456789", r"(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{24,}(?![0-9A-Za-z])",
+                   24, 3.5),
     CharacterClass(_LETTERS + "0123456789+/_-",
                    r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[\w+/-]{24,}",
                    24, 3.9),
 ]
+#: Characters of the shortest secret: shorter values, and shorter rests beside known forms, are none.
+LEAST = 8
 #: Forms that look random but are no secrets: placeholders, identifiers, counted-up alphabets.
 ALLOWED = [
     r"(?i)example|sample|placeholder|changeme|x{6}",
@@ -76,6 +87,31 @@ def _matches(text: Column, pattern: str, keep) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(kind))
 
 
+def _merged(spans: Column) -> Column:
+    """(start, end) of spans in order of their start, with those that overlap or touch made one."""
+
+    def merge(done: Column, s: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
+            last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
+        fresh = F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))
+        return F.when((F.size(done) > 0) & (last["end"] >= s["start"]), longer).otherwise(F.concat(done, fresh))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:long,end:long>>"), merge)
+
+
+def _outside(spans: Column, known: Column) -> Column:
+    """(start, end) of the parts of `spans` that no known span covers, if they are long enough."""
+    taken = F.transform(F.array(_merged(F.array_sort(known))), lambda k: F.arrays_zip(
+        F.concat(F.array(F.lit(0).cast("long")), F.transform(k, lambda s: s["end"])).alias("low"),
+        F.concat(F.transform(k, lambda s: s["start"]), F.array(F.lit(2**62))).alias("high")))
+    parts = F.transform(taken, lambda gaps: F.flatten(F.transform(spans, lambda s: F.filter(
+        F.transform(gaps, lambda g: F.struct(
+            F.greatest(s["start"], g["low"]).alias("start"), F.least(s["end"], g["high"]).alias("end"))),
+        lambda part: part["end"] - part["start"] >= LEAST))))
+    return F.when((F.size(spans) == 0) | (F.size(known) == 0), spans).otherwise(F.get(parts, F.lit(0)))
+
+
 def _named(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"),
@@ -137,8 +173,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     and then by kind. Places count code points from 0 and ends are exclusive.
 
     Kinds: `assign` (a value of 8 or more characters given to a password-like name), `access` (an
-    access key id), `hex` (32 or more hexadecimal digits) and `entropy` (random-looking strings that
-    are not part of another span). Null and empty texts have none. `allowed` replaces the patterns
+    access key id), `hex` (32 or more hexadecimal digits) and `entropy` (random-looking strings, or what
+    of them lies outside the other spans). Null and empty texts have none. `allowed` replaces the patterns
     of harmless strings, which only concern `entropy`. A column named `spans_col` is replaced.
     """
     allowed = ALLOWED if allowed is None else allowed
@@ -148,15 +184,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     found = docs.select(*own, text.alias("__text")).select(
         *own,
         F.concat(
-            _named(_matches(F.col("__text"), ASSIGN, lambda match, group: F.length(group) >= 8), "assign"),
+            _named(_matches(F.col("__text"), ASSIGN, lambda match, group: F.length(group) >= LEAST), "assign"),
             _named(_matches(F.col("__text"), "AKIA[A-Z0-9]{12,}", always), "access"),
             _named(_matches(F.col("__text"), "(?<![0-9a-f])[0-9a-f]{32,}", always), "hex"),
         ).alias("__known"),
-        F.concat(*[_named(_entropy_spans(F.col("__text"), cls, allowed), "entropy") for cls in CLASSES])
+        _merged(F.array_sort(F.concat(*[_entropy_spans(F.col("__text"), cls, allowed) for cls in CLASSES])))
         .alias("__random"),
     )
-    covered = lambda s: F.exists("__known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    spans = F.array_sort(F.concat("__known", F.filter("__random", lambda s: ~covered(s))))
+    rest = _named(_outside(F.col("__random"), F.col("__known")), "entropy")
+    spans = F.array_sort(F.concat("__known", rest))
     return found.select(*own, spans.cast(f"array<{SPAN}>").alias(spans_col))
 
 
@@ -168,18 +204,9 @@ def listed(spans: Column) -> Column:
 def redact(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The rows of `docs` with each secret in the text replaced by `mark`; overlapping secrets share
     one mark, and texts without secrets stay as they are. All other columns are kept."""
-    kind = "array<struct<start:long,end:long>>"
     spans, text = F.col("__secrets"), F.col(f"`{text_col}`").cast("string")
-
-    def merge(done: Column, s: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
-            last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
-        fresh = F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))
-        return F.when((F.size(done) > 0) & (last["end"] >= s["start"]), longer).otherwise(F.concat(done, fresh))
-
     found = find_secrets(docs, text_col, "__secrets").withColumn(
-        "__merged", F.when(F.size(spans) > 0, F.aggregate(spans, F.array().cast(kind), merge)))
+        "__merged", F.when(F.size(spans) > 0, _merged(spans)))
     gaps = F.arrays_zip(
         F.concat(F.array(F.lit(0).cast("long")), F.transform("__merged", lambda s: s["end"])).alias("low"),
         F.transform("__merged", lambda s: s["start"]).alias("high"),

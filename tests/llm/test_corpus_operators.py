@@ -116,6 +116,19 @@ def test_known_secrets_match_plain_patterns_and_random_strings_are_found(spark):
         "see [SECRET] here", "id 123e4567-e89b-12d3-a456-426614174000", f"see example{key} here"]
 
 
+def test_random_keys_in_one_letter_case_and_beside_known_forms_are_found(spark):
+    # Made up for the test.
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "234567"
+    key = "".join(random.Random(10).choices(small + digits, k=52))
+    seed = "".join(random.Random(11).choices(small.upper() + digits, k=32))
+    short = "".join(random.Random(12).choices("0123456789abcdef", k=25))
+    mixed = "".join(random.Random(13).sample(small + small.upper() + digits, 40))
+    texts = [f"see {key} here", f"see {seed} here", f"see {short} here", f"see {'AKIA' + 'Q7' * 8}/{mixed} here",
+             "see internationalization2020 here"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in secret_scan.redact(rows).orderBy("doc_id").collect()] == ["see [SECRET] here"] * 4 + texts[4:]
+
+
 def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(spark):
     import tokenizers
 
