@@ -5,7 +5,10 @@ overlapping windows that are a quarter larger than its templates: each place whe
 stand lies within one window. A window and a template that stands in it share most of their shingles,
 so that each MinHash value agrees with a probability of at least 0.3. `BANDS` bands of one value each
 retrieve a template with a probability above 0.99999. Retrieved templates are then compared with the
-window, shingle by shingle.
+window, shingle by shingle. Templates of a single shingle are looked up directly.
+
+Only letters and digits count, in templates and documents alike: punctuation varies, and in source
+files comment marks stand between the words of a notice.
 """
 
 from __future__ import annotations
@@ -15,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontograde.llm.shingles import mix, shingle_hashes, slices
+from ontograde.llm.shingles import WORD, mix, shingle_hashes, slices, words_of
 
 BANDS = 32
 _FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -44,33 +48,68 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 FIELDS = "license string, template int, first_word long, n_shingles long, n_found long"
 
 
+_MARKS = r"[^\pL\pM\pN\x20\x09-\x0D]+"
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts without punctuation and other marks; words of marks alone vanish."""
+    return pc.replace_substring_regex(texts, _MARKS, "")
+
+
 class TemplateIndex:
-    """Templates by size group with their MinHash values."""
+    """Templates by shingle length and size group with their MinHash values. Templates with fewer words
+    than a shingle are one shingle of their own length."""
 
     def __init__(self, texts: list[str], shingle_words: int, threshold: float):
-        self.size, self.threshold = shingle_words, threshold
-        rows, hashes = shingle_hashes(pa.array(texts, pa.string()), shingle_words)
+        self.threshold = threshold
+        plain = _plain(pa.array(texts, pa.string()))
+        rows, hashes = shingle_hashes(plain, shingle_words)
         self.shingles = [np.unique(hashes[rows == i]) for i in range(len(texts))]
-        self.groups: dict[int, list[dict[int, list[int]]]] = {}
+        self.groups: dict[int, dict[int, list[dict[int, list[int]]]]] = {}
+        self.single: dict[int, dict[int, list[int]]] = {}
         for template, held in enumerate(self.shingles):
-            if len(held):
+            size = min(shingle_words, len(words_of(plain[template].as_py())))
+            if len(held) == 1:
+                self.single.setdefault(size, defaultdict(list))[int(held[0])].append(template)
+            elif len(held):
                 span = 1 << (len(held) - 1).bit_length()
-                bands = self.groups.setdefault(span, [defaultdict(list) for _ in range(BANDS)])
+                bands = self.groups.setdefault(size, {}).setdefault(span, [defaultdict(list) for _ in range(BANDS)])
                 for band, value in zip(bands, (held[:, None] * _FACTORS).min(0).tolist(), strict=True):
                     band[value].append(template)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """(row, template, first shingle, shingles found) for the best place of each template that a
+        """(row, template, first word, shingles found) for the best place of each template that a
         text column without nulls contains; of equally good places, the first."""
-        rows, hashes = shingle_hashes(texts, self.size)
+        plain = _plain(texts)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for span, bands in self.groups.items():
-            step = max(1, span // 4)
-            width = span if span == 1 else span + step
+        for size in self.groups.keys() | self.single.keys():
+            rows, hashes = shingle_hashes(plain, size)
+            opening = np.searchsorted(rows, np.arange(len(texts)))
+            for row, template, start, found in self._places(rows, hashes, size):
+                place = (-found, start - int(opening[row]))
+                best[row, template] = min(place, best.get((row, template), place))
+        worded: tuple[int, list[int]] = (-1, [])
+        for row, template, place, found in self._clearest(best):
+            if worded[0] != row:
+                words = _plain(pa.array(WORD.findall(texts[row].as_py()), pa.string()))
+                worded = row, np.flatnonzero(pc.binary_length(words).to_numpy(zero_copy_only=False)).tolist()
+            yield row, template, worded[1][place], found
+
+    def _places(self, rows: np.ndarray, hashes: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int]]:
+        """(row, template, first shingle, shingles found) of the places where templates of one shingle
+        length stand."""
+        single = self.single.get(size, {})
+        for at in np.flatnonzero(np.isin(hashes, np.fromiter(single, np.uint64, len(single)))).tolist():
+            for template in single[int(hashes[at])]:
+                yield int(rows[at]), template, at, 1
+        for span, bands in self.groups.get(size, {}).items():
+            step = span // 4 or 1
+            width = span + step
             for template, start in self._retrieved(hashes, bands, step, width):
                 # The row is that of the first match; a window may reach into the next text.
                 window, held = slice(start, start + width), self.shingles[template]
@@ -79,21 +118,19 @@ class TemplateIndex:
                     own = np.flatnonzero(met & (rows[window] == row))
                     found = len(np.unique(hashes[window][own]))
                     if found >= self.threshold * len(held) - 1e-9:
-                        place = (-found, start + int(own[0]))
-                        best[row, template] = min(place, best.get((row, template), place))
-        opening = np.searchsorted(rows, np.arange(len(texts)))
-        for row, template, place, found in self._clearest(best):
-            yield row, template, place - int(opening[row]), found
+                        yield row, template, start + int(own[0]), found
 
     def _clearest(self, best: dict) -> Iterator[tuple[int, int, int, int]]:
-        """(row, template, place, found) without the templates that overlap a better match."""
-        taken: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
-        share = {key: -found / len(self.shingles[key[1]]) for key, (found, _) in best.items()}
-        for key in sorted(best, key=lambda key: (key[0], -share[key], key[1])):
+        """(row, template, place, found) without the templates that overlap a better match, or
+        an equally good one of a longer template."""
+        taken: dict[int, list[tuple[int, int, tuple[float, int]]]] = defaultdict(list)
+        sizes = [len(held) for held in self.shingles]
+        rank = {key: (-found / sizes[key[1]], sizes[key[1]]) for key, (found, _) in best.items()}
+        for key in sorted(best, key=lambda key: (key[0], -rank[key][0], -rank[key][1], key[1])):
             (row, template), (found, place) = key, best[key]
-            end = place + len(self.shingles[template])
-            if not any(place < b and a < end and share[key] < other for a, b, other in taken[row]):
-                taken[row].append((place, end, share[key]))
+            end = place + sizes[template]
+            if not any(place < b and a < end and rank[key] < other for a, b, other in taken[row]):
+                taken[row].append((place, end, rank[key]))
                 yield row, template, place, -found
 
     @staticmethod

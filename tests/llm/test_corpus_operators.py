@@ -160,6 +160,17 @@ def test_license_notices_are_found_anywhere_once_each(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, n) for i, (n, _) in enumerate(licenses.NOTICES)}
 
 
+def test_license_notices_are_found_in_comments_and_without_full_stops(spark):
+    docs = []
+    for i in (1, 6, 8):
+        header = re.sub(r"((?:\S+ ){9})", r"\1\n# ", licenses.NOTICES[i][1])
+        docs.append((i, f"#!/bin/sh\n# -- Tool --\n# {header}\n"))
+    docs += [(2, "a b - Released under the MIT License"), (14, "one - two. (c) Someone, all rights reserved - three")]
+    found = licenses.license_notices(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.template, r.first_word, r.containment) for r in found) == [
+        (1, 1, 6, 1), (2, 2, 3, 1), (6, 6, 6, 1), (8, 8, 6, 1), (14, 14, 5, 1)]
+
+
 def test_archives_round_trip_and_damage_shows(spark, scratch):
     pages = [(3, "http://a.example/1 2", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", "z" * 17_000_000),
              (6, "u", "é\r\n\r\n")]
