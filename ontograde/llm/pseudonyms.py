@@ -16,13 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+_GAP = r"[\x20\u00A0\u202F\u2011./-]{0,3}"
+#: Country codes of one and two digits; all others have three.
+_CODES = "7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+#: International numbers: North American ones, those of countries where all have 9 or 10 digits (so that
+#: digits that follow aren't taken in), and any others. An area code or a 0 may stand in brackets.
+_ABROAD = (
+    rf"(?<![\w+])\+(?:1{_GAP}(?:\(\d{{3}}\)|\d{{3}}){_GAP}\d{{3}}{_GAP}\d{{4}}"
+    rf"|(?:3[134]|41|48|351)(?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|(?:7|44|52|57|9[01])(?:{_GAP}\(0\))?(?:{_GAP}\d){{10}}"
+    rf"|(?:{_CODES}|[2-9]\d\d)(?=(?:[()]?{_GAP}[()]?\d){{6}})(?:{_GAP}\(\d{{1,5}}\))?(?:{_GAP}\d){{4,14}})(?!\d)"
+)
 #: What each kind of value looks like; where kinds overlap, the first counts.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4})(?![\d/-]|\.\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\)\x20?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\)\x20?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)"
+             f"|{_ABROAD}",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
 }
 
@@ -61,10 +72,10 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _refill(match: Column, digits: Column) -> Column:
+def _refill(match: Column, digits: Column, digit: str = r"\d") -> Column:
     """`match` with its digits exchanged for others, as many, in order."""
     return F.array_join(F.zip_with(
-        F.split(match, r"\d", -1), F.split(digits, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit("")))), "")
+        F.split(match, digit, -1), F.split(digits, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit("")))), "")
 
 
 def _number(digits: Column, low: int, length: int) -> Column:
@@ -93,17 +104,35 @@ def _card(match: Column, key: str) -> Column:
 
 
 def _phone(match: Column, key: str) -> Column:
-    """The ten digits of a number of the North American plan; a country code stays."""
-
-    def new(digits: Column) -> Column:
+    """The digits after the country code, which stays, as does a 0 in brackets. Numbers of the North
+    American plan keep their kind: assigned area and exchange codes start with 2 to 9."""
+
+    def moved(value: Column, area: int, first: int, exchanges: int) -> Column:
+        """One of `area` area codes from `first` on, with one of `exchanges` exchange codes: those from
+        200 on if there are 800 of them, else those from 0 on."""
+        low, size = (200 if exchanges == 800 else 0), exchanges * 10000
+        place = (_number(value, 1, 3) - first) * size + (_number(value, 4, 3) - low) * 10000 + _number(value, 7, 4)
+        return _with(permute(place, _long(area), _long(size), key, "phone"), lambda v: F.concat(
+            _filled(F.floor(v / size) + first, 3), _filled(F.floor(v / 10000) % exchanges + low, 3),
+            _filled(v % 10000, 4)))
+
+    def american(digits: Column) -> Column:
         own = F.substring(digits, -10, 10)
-        value = ((_number(own, 1, 3) - 200) * 800 + _number(own, 4, 3) - 200) * 10000 + _number(own, 7, 4)
-        return _with(permute(value, _long(800), _long(8_000_000), key, "phone"), lambda v: F.concat(
+        return F.concat(
             F.substring(digits, F.lit(1), F.length(digits) - 10),
-            (F.floor(v / 8_000_000) + 200).cast("string"),
-            (F.floor(v / 10000) % 800 + 200).cast("string"), _filled(v % 10000, 4)))
+            F.when(own.rlike("^[01]"), moved(own, 200, 0, 1000)).when(own.rlike("^...[01]"), moved(own, 800, 200, 200))
+            .otherwise(moved(own, 800, 200, 800)))
+
+    def abroad(digits: Column) -> Column:
+        code = F.regexp_extract(digits, rf"^(?:{_CODES}|\d\d\d)", 0)
+        own = F.substring(digits, F.length(code) + 1, F.length(digits))
+        size = F.length(own)
+        a, b = (F.pow(F.lit(10), half).cast("long") for half in (F.floor(size / 2), F.ceil(size / 2)))
+        return F.concat(code, F.lpad(permute(own.cast("long"), a, b, key, "phone").cast("string"), size, F.lit("0")))
 
-    return _with(_digits(match), lambda d: _refill(match, new(d)))
+    digits = F.regexp_replace(match, r"\(0\)|\D", "")
+    return _with(digits, lambda d: _refill(
+        match, F.when(match.rlike(r"^\+[^1]"), abroad(d)).otherwise(american(d)), r"(?!(?<=\()0\))\d"))
 
 
 def _address(match: Column, key: str) -> Column:
@@ -174,7 +203,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     occurs to the number of its values. All other columns are kept; null and empty texts stay.
 
     `key` decides the pseudonyms: the same key links values across runs, and only who knows it can
-    undo them. Numbers that look like a kind but aren't valid stay as they are and aren't counted.
+    undo them. Numbers that look like a kind but aren't valid stay as they are and aren't counted, and
+    so do phone numbers of other countries than North America's without a plus sign and country code.
     """
     email, *numbers = PATTERNS.values()
     whole = f"{email}|(?=[0-9(+])(?:{'|'.join(numbers)})"

@@ -203,6 +203,22 @@ def test_pseudonyms_keep_formats_link_values_and_are_one_to_one(spark):
         assert {r[0] for r in spark.range(a * b).select(moved).collect()} == set(range(a * b))
 
 
+def test_phone_numbers_of_all_countries_are_replaced(spark):
+    # Made up for the test.
+    texts = ["+33 1 23 45 67 89", "+49 30 12345678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+1 (045) 555-3625",
+             "+1 (545) 155-3625", "+1 (545) 555-3625", "+15455553625", "+352 27 12 34 56", "+49 (30) 1234 / 5678"]
+    rows = spark.createDataFrame([(i, f"call {t}, 2020") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = pseudonyms.pseudonymise(rows, "k").orderBy("doc_id").collect()
+    new = [re.fullmatch("call (.*), 2020", r.text)[1] for r in found]
+    for old, now in zip(texts, new, strict=True):
+        assert old != now and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", now) and old[:2] == now[:2]
+    digits = [re.sub(r"\(0\)|\D", "", t) for t in new]
+    assert digits[2] == digits[3] and digits[6] == digits[7] and digits[1] == digits[9] and "(0)" in new[3]
+    assert digits[4][1] in "01" and digits[5][4] in "01" and all(r.n_replaced == {"phone": 1} for r in found)
+    plain = spark.createDataFrame([("+33 1 23 45 67 89 2020 or +250 and 1+2345678901",)], "text string")
+    assert pseudonyms.pseudonymise(plain, "k").first().text.endswith(" 2020 or +250 and 1+2345678901")
+
+
 def test_quality_counts_match_plain_python_and_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = {r.doc_id: r for r in quality.text_quality(docs).collect()}
