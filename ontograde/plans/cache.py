@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ontograde.operators.responses import current_answers, decode_recommendations
+from ontograde.operators.responses import current_answers, decode_recommendations, pending_keys
 from ontograde.sources.service import fetch_responses
 from ontograde.sources.store import ResultStore, new_run_id
 
@@ -60,6 +60,7 @@ class ResponseCache:
 
 
 FETCH_LOG = "fetched_responses"
+LOCAL_ANSWERS = "local_answers"
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -95,3 +96,30 @@ def fill_caches(store: ResultStore, terms: DataFrame, fetch: Callable[[str, str]
             annotations = decode_recommendations(ResponseCache(store, buckets, "recommender").read())
             keys = annotations.select(F.col(named_by).alias("key"))
     return fetched
+
+
+def answer_locally(store: ResultStore, terms: DataFrame, cached: dict[str, DataFrame],
+                   answer: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Answers the terms (`key`) that the service's answers in `cached` lack, then the classes and
+    ontologies that cached and local recommendations name, without any service.
+
+    Both dicts have the kinds 'recommender', 'class' and 'ontology'; `answer` makes answers for a table
+    of keys. They are stored in a table of their own, apart from the caches, so the keys stay pending
+    for a real service. Returns them: kind, key, body, error, fetched_at.
+    """
+    run = new_run_id()
+
+    def stored(kind: str, keys: DataFrame) -> DataFrame:
+        pending = pending_keys(keys.where(F.col("key").isNotNull()), cached[kind])
+        store.write(LOCAL_ANSWERS, answer[kind](pending).withColumn("ts", F.lit(run)), kind, [run])
+        return store.read(LOCAL_ANSWERS, FETCH_SCHEMA, kind, [run]).drop("ts")
+
+    found = {"recommender": stored("recommender", terms)}
+    named = decode_recommendations(cached["recommender"].select(*found["recommender"].columns)).unionByName(
+        decode_recommendations(found["recommender"]))
+    for kind, named_by in (("class", "class_uri"), ("ontology", "ontology_uri")):
+        found[kind] = stored(kind, named.select(F.col(named_by).alias("key")))
+    first, *others = [answers.select(F.lit(kind).alias("kind"), "*") for kind, answers in found.items()]
+    for other in others:
+        first = first.unionByName(other)
+    return first

@@ -515,24 +515,27 @@ def learned_value_concept_matcher(spark: SparkSession, tables_dir: str,
 
 def fetch_service_responses(spark: SparkSession, tables_dir: str, fetch=None,
                             buckets: int = 16) -> DataFrame:
-    """Answers every non-blank value of specimen_valid that the recommendation cache lacks, and with a
-    service also the classes and ontologies named by the answers: kind, key, body, error, fetched_at.
+    """Answers every non-blank value of specimen_valid that the recommendation cache lacks, and the
+    classes and ontologies named by the answers: kind, key, body, error, fetched_at.
 
     `fetch(kind, key)` calls the service (see `plans.cache.fill_caches`). Without it nothing leaves the
-    cluster: the values are answered from the local vocabulary, and these answers enter no cache, so
-    the values stay pending for a real service.
+    cluster: the answers come from the local vocabulary, concepts and ontology catalog, and are stored
+    apart from the caches, so the keys stay pending for a real service.
     """
-    from ontograde.plans.cache import ResponseCache, fill_caches
-    from ontograde.sources.service import vocabulary_answers
+    from ontograde.plans.cache import ResponseCache, answer_locally, fill_caches
+    from ontograde.sources.service import concept_answers, ontology_answers, vocabulary_answers
 
     t = Tables(spark, tables_dir)
-    cached = t.table("recommender_responses")
     cells = columns.value_cells(t.feed())
     keys = cells.where(~is_blank(F.col("field_value"))).select(F.col("field_value").alias("key"))
-    if fetch is None:
-        answers = vocabulary_answers(responses.pending_keys(keys, cached), t.vocab)
-        return answers.select(F.lit("recommender").alias("kind"), "*")
     store = fresh_store(spark, "fetched")
+    if fetch is None:
+        return answer_locally(
+            store, keys, {kind: t.table(table) for kind, table in RESPONSE_TABLES.items()}, {
+                "recommender": lambda pending: vocabulary_answers(pending, t.vocab),
+                "class": lambda pending: concept_answers(pending, t.table("concept_terms")),
+                "ontology": lambda pending: ontology_answers(pending, t.table("ontology_catalog")),
+            })
     for kind, table in RESPONSE_TABLES.items():
         ResponseCache(store, buckets, kind).merge(t.table(table))
     return fill_caches(store, keys, fetch, buckets)

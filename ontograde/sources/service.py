@@ -8,7 +8,8 @@ example with `ResponseCache.merge`) before relying on them. Cell values are sent
 `fetch` calls, so calling a remote service is always the caller's explicit choice.
 
 `vocabulary_answers` answers the same keys offline from the vocabulary route, rendered as
-recommendation bodies, so a cache can be filled without any service.
+recommendation bodies; `concept_answers` and `ontology_answers` do so for classes and ontologies from
+their tables. So a cache can be filled without any service.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontograde.operators.responses import pending_keys
@@ -67,3 +68,24 @@ def vocabulary_answers(keys: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.lit(None).cast("string").alias("error"),
         F.current_timestamp().alias("fetched_at"),
     )
+
+
+def _looked_up(keys: DataFrame, rows: DataFrame, key: str, body: Column) -> DataFrame:
+    """One answer per distinct key from the rows that have it; an error for keys without any."""
+    known = rows.groupBy(F.col(key).alias("key")).agg(F.min(F.to_json(body)).alias("body"))
+    return keys.select("key").distinct().join(known, "key", "left").select(
+        "key", "body", F.when(F.col("body").isNull(), F.lit("not in the local tables")).alias("error"),
+        F.current_timestamp().alias("fetched_at"))
+
+
+def concept_answers(keys: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Class details for class keys, from a table of concepts."""
+    return _looked_up(keys, concepts, "class_uri", F.struct(
+        F.col("class_uri").alias("@id"), F.col("pref_label").alias("prefLabel"),
+        F.col("definitions").alias("definition"), F.col("synonyms").alias("synonym")))
+
+
+def ontology_answers(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ontology details for ontology keys, from a catalog of ontologies."""
+    return _looked_up(keys, catalog, "ontology_uri", F.struct(
+        F.col("ontology_uri").alias("@id"), "acronym", F.col("ontology_name").alias("name")))

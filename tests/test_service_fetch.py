@@ -1,6 +1,7 @@
 import json
 
-from ontograde.plans.cache import ResponseCache, fill_caches
+from ontograde.plans.cache import FETCH_SCHEMA, LOCAL_ANSWERS, ResponseCache, answer_locally, fill_caches
+from ontograde.sources.service import concept_answers, ontology_answers
 from ontograde.sources.store import ResultStore
 
 
@@ -30,3 +31,27 @@ def test_all_caches_fill_and_only_failed_keys_are_asked_again(spark, scratch):
     assert fill_caches(store, terms, _service(set()), buckets=2).count() == 0
     for kind, size in (("recommender", 3), ("class", 3), ("ontology", 1)):
         assert ResponseCache(store, 2, kind).read().count() == size
+
+
+def test_terms_classes_and_ontologies_are_answered_and_stored_without_a_service(spark, scratch):
+    """The answers here are made up."""
+    store, service = ResultStore(spark, scratch), _service(set())
+    empty = spark.createDataFrame([], "key string, body string, error string, fetched_at timestamp")
+    old = spark.createDataFrame([("red", service("recommender", "red"))], "key string, body string").selectExpr(
+        "*", "string(null) error", "timestamp'2026-01-01' fetched_at")
+    new = spark.createDataFrame([("blue", service("recommender", "blue"))], "key string, body string").selectExpr(
+        "*", "string(null) error", "timestamp'2026-01-01' fetched_at")
+    concepts = spark.createDataFrame([("class:red", "onto:1", "Red", ["A colour"], ["ruby"])],
+                                     "class_uri string, ontology_uri string, pref_label string, definitions array<string>, synonyms array<string>")
+    catalog = spark.createDataFrame([("onto:1", "ONE", "First")], "ontology_uri string, acronym string, ontology_name string")
+    found = answer_locally(
+        store, spark.createDataFrame([("red",), ("blue",)], "key string"),
+        {"recommender": old, "class": empty, "ontology": empty},
+        {"recommender": lambda keys: new.join(keys, "key", "left_semi"), "class": lambda keys: concept_answers(keys, concepts),
+         "ontology": lambda keys: ontology_answers(keys, catalog)}).collect()
+    assert {(r.kind, r.key, r.error is None) for r in found} == {
+        ("recommender", "blue", True), ("class", "class:red", True), ("class", "class:blue", False), ("ontology", "onto:1", True)}
+    bodies = {r.key: json.loads(r.body) for r in found if r.body and r.kind != "recommender"}
+    assert bodies["class:red"]["synonym"] == ["ruby"] and bodies["onto:1"]["name"] == "First"
+    assert sum(store.read(LOCAL_ANSWERS, FETCH_SCHEMA, kind).count() for kind in ("recommender", "class", "ontology")) == 4
+    assert ResponseCache(store, 2, "class").read().count() == 0
