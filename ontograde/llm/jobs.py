@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontograde.llm import bpe, decontamination, html_text, licenses, pseudonyms, quality, secret_scan
-from ontograde.llm import sharding, simhash, warc
+from ontograde.llm import bpe, decontamination, html_text, licenses, line_dedup, pseudonyms, quality
+from ontograde.llm import secret_scan, sharding, simhash, warc
 from ontograde.sources.store import new_run_id, shared_dir
 
 SHARDS = 16
@@ -109,3 +109,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars."""
     return html_text.extract_text(_table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines that it shares with later ones: doc_id, n_lines (before),
+    n_dropped, kept_sha256 of the text that stays."""
+    found = line_dedup.keep_bitmaps(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped",
+                        F.sha2(line_dedup.kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"))
