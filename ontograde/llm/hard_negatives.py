@@ -53,7 +53,7 @@ def bit_planes(candidates: np.ndarray) -> np.ndarray:
     """[plane, group, candidate]: the bits of a plane, packed to a byte for each group. The last plane
     holds the sign in two's complement."""
     most = int(np.abs(candidates).max(initial=0)).bit_length() + 1
-    parts = candidates.reshape(len(candidates), -1, GROUP)
+    parts = candidates.reshape(len(candidates), candidates.shape[1] // GROUP, GROUP)
     return np.stack([np.packbits((parts >> plane & 1).astype(np.uint8), axis=2, bitorder="little")[..., 0].T
                      for plane in range(most)])
 
