@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,16 +91,19 @@ def value_frequencies(
     feed: DataFrame,
     batch_col: str = BATCH_COLUMN,
     nonblank: bool = False,
+    cells: Column | None = None,
 ) -> DataFrame:
     """Exact row count per (batch, column, value text) of the profiled columns.
 
     NULL forms its own group unless `nonblank` drops NULL and empty values (whitespace-only
-    values stay). Map-side partial aggregation absorbs hot values such as a QC subject.
+    values stay). Only cells (field_name, field_value) that meet the condition `cells` count. Map-side partial aggregation absorbs hot values such as a QC subject.
     """
-    cells = value_cells(feed, batch_col)
+    values = value_cells(feed, batch_col)
     if nonblank:
-        cells = cells.where(~is_blank(F.col("field_value")))
-    return cells.groupBy("ts", "field_name", "field_value").agg(
+        values = values.where(~is_blank(F.col("field_value")))
+    if cells is not None:
+        values = values.where(cells)
+    return values.groupBy("ts", "field_name", "field_value").agg(
         F.count(F.lit(1)).alias("frequency")
     )
 

@@ -49,7 +49,7 @@ def dictionary_from_frequencies(frequencies: DataFrame, vocab: Vocabulary | Cach
     if isinstance(vocab, CachedAnswers):
         return dictionary_from_responses(frequencies, vocab.annotations, vocab.concepts,
                                          vocab.ontology_names, feed_name)
-    best = annotate(frequencies, "field_value", FREQUENCY_KEYS, vocab)
+    best = vocab.annotated(frequencies, "field_value", FREQUENCY_KEYS)
     ref = vocab.reference.select("class_uri", "instance_description", "ontology_name")
     return best.join(ref, "class_uri", "left").select(
         F.lit(feed_name).alias("feed_name"),
@@ -69,7 +69,8 @@ def instance_dictionary(batch_rows: DataFrame, vocab: Vocabulary | CachedAnswers
                         batch_col: str = BATCH_COLUMN) -> DataFrame:
     """For each distinct non-blank value of each profiled column, per batch: its row count and
     the concept it matches. Works for one batch or many; `ts` tells them apart."""
-    freqs = value_frequencies(batch_rows, batch_col, nonblank=True)
+    cells = None if isinstance(vocab, CachedAnswers) else vocab.relevant_cells(batch_rows)
+    freqs = value_frequencies(batch_rows, batch_col, nonblank=True, cells=cells)
     return dictionary_from_frequencies(freqs, vocab, feed_name)
 
 

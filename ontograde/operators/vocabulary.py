@@ -9,9 +9,14 @@ table of texts against it is a pair of equi-joins, never a cross join:
 2. only those n-grams are built and joined with the phrases on their space-joined tokens.
 
 Both joins broadcast the vocabulary when its size is checked to be small, so the texts are never
-shuffled for matching; a larger vocabulary falls back to a shuffled join. Scores and the top-1
-pick are aggregations and a window keyed by the text's own key, which Spark can run without a
-further exchange when the input is already partitioned by that key.
+shuffled for matching. Scores and the top-1 pick are aggregations and a window keyed by the text's own
+key, which Spark can run without a further exchange when the input is already partitioned by that key.
+
+A larger vocabulary is joined by shuffling. Then a token position carries only a digest of its text and
+the few tokens that the longest phrase could cover, and only positions whose token starts some phrase
+are moved, so the work grows with the length of a text and not with its square. The annotations are
+joined back to the texts by digest. `Vocabulary.keep_in_buckets` stores the vocabulary by join key, so
+that it isn't shuffled itself.
 
 Scoring follows the coverage idea of ontology recommenders: each token position counts once, with
 the best weight among the hits of that ontology that cover it.
@@ -34,6 +39,7 @@ from ontograde.functions.text import (
     tokens,
     tokens_text,
 )
+from ontograde.operators.words import WordFilter
 
 # Hit weights: a preferred-label hit weighs 10 and a synonym hit 5, plus 3 when the phrase has
 # two or more tokens.
@@ -158,6 +164,39 @@ class Vocabulary:
             df.unpersist()
         self._cached.clear()
 
+    @cached_property
+    def first_words(self) -> WordFilter:
+        """A small filter of the words that phrases start with."""
+        return WordFilter.of(vocabulary_phrases(self.distinct, deduplicated=True))
+
+    @cached_property
+    def version(self) -> str:
+        """A digest of all phrases and their concepts. Vocabularies that annotate alike have the same."""
+        columns = ["class_uri", "ontology_uri", "match_type", "phrase"]
+        digest = [F.hex(F.expr(f"bit_xor(xxhash64({seed}, {', '.join(columns)}))")) for seed in (1, 2)]
+        phrases = vocabulary_phrases(self.distinct, deduplicated=True)
+        return (phrases.agg(F.concat_ws("_", *digest).alias("version")).first().version or "empty").lower()
+
+    def keep_in_buckets(self, database: str, buckets: int | None = None) -> None:
+        """Stores the phrases as tables of `database`, in buckets by the keys that texts are joined on,
+        for a vocabulary too large to broadcast. Tables of the same version are used as they are."""
+        spark = self.concepts.sparkSession
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        for name, key in (("phrases", "tokens_text"), ("first_tokens", "first_token")):
+            table = f"`{database}`.`{name}_{self.version}`"
+            if not spark.catalog.tableExists(table):
+                getattr(self, name).write.bucketBy(count, key).sortBy(key).saveAsTable(table)
+            self.__dict__[name] = spark.table(table)
+
+    def annotated(self, texts: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
+        """One annotation for each text row that has one; see `annotate`."""
+        return annotate(texts, text_col, keys, self)
+
+    def relevant_cells(self, feed: DataFrame) -> Column | None:
+        """A condition on the cells (field_name, field_value) of `feed` that drops only cells without any
+        annotation, or None to keep them all."""
+        return None
+
     @cached_property
     def phrases(self) -> DataFrame:
         return self._maybe_broadcast(vocabulary_phrases(self.distinct, deduplicated=True))
@@ -189,6 +228,8 @@ def annotate_hits(texts: DataFrame, text_col: str, keys: Sequence[str],
     first token), n_tokens, class_uri, ontology_uri, match_type, phrase. Case and punctuation
     never matter; texts without tokens give no rows; long texts are matched whole.
     """
+    if not vocab.small:
+        return _by_digest(texts, keys, _windowed_hits(texts, text_col, keys, vocab))
     toks = texts.select(*_keys(keys), tokens(F.col(text_col)).alias("term_tokens"))
     # The outer form keeps Spark from inferring a non-empty-tokens filter and pushing it below
     # the caller's aggregation, which would tokenise every raw cell as well as every text.
@@ -219,6 +260,37 @@ def annotate_hits(texts: DataFrame, text_col: str, keys: Sequence[str],
     return grams.join(phrases, ["gram", "n_tokens"]).select(*_keys(keys), *HIT_COLUMNS)
 
 
+DIGEST = ["__high", "__low"]
+
+
+def _digest(keys: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a text row."""
+    return [F.xxhash64(F.lit(seed), *_keys(keys)).alias(name) for seed, name in enumerate(DIGEST)]
+
+
+def _by_digest(texts: DataFrame, keys: Sequence[str], found: DataFrame) -> DataFrame:
+    """`found` with the keys of the text rows that its digests stand for."""
+    rest = [c for c in found.columns if c not in DIGEST]
+    return texts.select(*_keys(keys), *_digest(keys)).join(found, DIGEST).select(*_keys(keys), *rest)
+
+
+def _windowed_hits(texts: DataFrame, text_col: str, keys: Sequence[str], vocab: Vocabulary) -> DataFrame:
+    """`annotate_hits` with digests for keys and without a broadcast."""
+    words = vocab.first_words
+    toks = texts.select(*_digest(keys), tokens(F.col(text_col)).alias("term_tokens"))
+    starts = toks.select(*DIGEST, "term_tokens", F.posexplode_outer("term_tokens").alias("token_pos", "token")).where(
+        words.may_start(F.col("token"))
+    ).select(*DIGEST, "token", (F.col("token_pos") + 1).alias("start"),
+             F.slice("term_tokens", F.col("token_pos") + 1, F.lit(max(words.longest, 1))).alias("window"))
+    firsts = vocab.first_tokens.select(F.col("first_token").alias("token"), "max_n")
+    grams = starts.join(firsts, "token").select(*DIGEST, "start", "window", F.explode(
+        F.sequence(F.lit(1), F.least("max_n", F.size("window")))).alias("length"))
+    grams = grams.select(*DIGEST, "start", F.array_join(F.slice("window", F.lit(1), F.col("length")), " ").alias("gram"))
+    phrases = vocab.phrases.select(
+        F.col("tokens_text").alias("gram"), "n_tokens", "class_uri", "ontology_uri", "match_type", "phrase")
+    return grams.join(phrases, "gram").select(*DIGEST, *HIT_COLUMNS)
+
+
 def hit_weight() -> Column:
     base = F.when(F.col("match_type") == "PREF", F.lit(PREF_WEIGHT)).otherwise(F.lit(SYN_WEIGHT))
     bonus = F.when(F.col("n_tokens") >= 2, F.lit(MULTI_WORD_BONUS)).otherwise(F.lit(0))
@@ -282,6 +354,8 @@ def best_annotation(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def annotate(texts: DataFrame, text_col: str, keys: Sequence[str], vocab: Vocabulary) -> DataFrame:
     """`best_annotation` of `annotate_hits`: one row per annotated text row."""
+    if not vocab.small:
+        return _by_digest(texts, keys, best_annotation(_windowed_hits(texts, text_col, keys, vocab), DIGEST))
     return best_annotation(annotate_hits(texts, text_col, keys, vocab), keys)
 
 

@@ -1,6 +1,8 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 import brute
 from fixtures import concept_rows, concepts, ontologies
 from ontograde.operators.vocabulary import (
@@ -82,3 +84,58 @@ def test_plan_has_no_cartesian_product_or_python(spark):
         .executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucketed_vocabulary_is_not_shuffled(spark, scratch):
+    vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=1)
+    phrases = brute.phrases(concept_rows())
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{scratch}'")
+    vocab.keep_in_buckets("bucketed")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hits = annotate_hits(_terms(spark, TEXTS), "term", ["term"], vocab)
+        got, plan = sorted(tuple(r) for r in hits.collect()), _plan(hits)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert got == sorted((t, *h) for t in set(TEXTS) for h in brute.hits(t, phrases))
+    scans = [line for line in plan.splitlines() if "Bucketed: true" in line]
+    assert len({line.split("bucketed.")[1].split("[")[0] for line in scans}) == 2
+    for name in ("phrases", "first_tokens"):
+        above = plan[:plan.index(f"bucketed.{name}")].splitlines()[::-1]
+        depth = next(line.index("FileScan") for line in plan.splitlines() if f"bucketed.{name}" in line)
+        for line in above[1:]:
+            at = len(line) - len(line.lstrip(" :+-"))
+            if at < depth:
+                assert "Exchange" not in line
+                depth = at
+            if "SortMergeJoin" in line or "HashJoin" in line:
+                break
+
+
+def test_long_texts_take_time_in_proportion_without_a_broadcast(spark):
+    """Moves per text what it has of phrase starts, each with a few tokens, whatever its length."""
+    vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=1)
+    text = "so much more text about nothing " * 4000 + "a small widget"
+    rows = spark.createDataFrame([(text,), (f"{text} {text}",)], "term string")
+    best = {len(r.term): (r.ontology_uri, r.score) for r in annotate(rows, "term", ["term"], vocab).collect()}
+    assert best == {len(text): ("urn:onto:hardware", 26), 2 * len(text) + 1: ("urn:onto:hardware", 52)}
+
+
+def test_first_words_never_hide_a_match(spark):
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    phrases = brute.phrases(concept_rows())
+    terms = _terms(spark, TEXTS).withColumn("may", vocab.first_words.may_match(F.col("term"))).collect()
+    assert all(r.may for r in terms if brute.hits(r.term, phrases))
+    assert not any(r.may for r in terms if r.term in ("", "   ", "!!!", "zzz", "it's"))
+
+
+def test_version_tells_vocabularies_apart(spark):
+    same = Vocabulary(concepts(spark, duplicate_first=False).orderBy("pref_label"), ontologies(spark))
+    assert Vocabulary(concepts(spark), ontologies(spark)).version == same.version
+    fewer = concepts(spark).where("pref_label != 'red'")
+    assert Vocabulary(fewer, ontologies(spark)).version != same.version
