@@ -83,9 +83,11 @@ ONTOLOGY_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
 def is_json(body: Column) -> Column:
     """Whether the whole body is well-formed JSON (any value, including `null`). Trailing text makes
     it malformed; a repeated name doesn't. The body is put before a marker in an object, which can
-    only be read when everything in front of it is complete."""
+    only be read when everything in front of it is complete, and has two names only when the body is a
+    single value."""
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
-    return F.coalesce(F.get_json_object(wrapped, "$.end") == "1", F.lit(False))
+    single = F.size(F.json_object_keys(wrapped)) == 2
+    return F.coalesce(single & (F.get_json_object(wrapped, "$.end") == "1"), F.lit(False))
 
 
 def is_json_array(body: Column) -> Column:

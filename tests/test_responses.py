@@ -160,7 +160,7 @@ def test_vocabulary_answers_decode_to_the_vocabulary_annotation(spark):
 
 def test_only_complete_json_counts(spark):
     good = ['{"a":1,"a":2}', "null", "[]", '""', " 3 ", '{"a":"}"}']
-    bad = ['{"prefLabel":"P"} x', "{oops", "", '{"a":1', "[1] 2"]
+    bad = ['{"prefLabel":"P"} x', "{oops", "", '{"a":1', "[1] 2", '[1],"x":1', '{},"body":{}']
     df = spark.createDataFrame([(b,) for b in good + bad], "body string")
     got = {r.body for r in df.where(responses.is_json(F.col("body"))).collect()}
     assert got == set(good)
