@@ -74,6 +74,23 @@ def instance_dictionary(batch_rows: DataFrame, vocab: Vocabulary | CachedAnswers
     return dictionary_from_frequencies(freqs, vocab, feed_name)
 
 
+def changed_dictionary(stored: DataFrame, changes: DataFrame, vocab: Vocabulary | CachedAnswers,
+                       feed_name: str) -> DataFrame:
+    """The dictionary after rows were added or taken away, from the stored one and signed counts.
+
+    `changes` is a histogram (ts, field_name, field_value, frequency) of the rows that came, with negative
+    frequencies for rows that went. Stored values keep their annotation, only new ones are annotated,
+    and values without rows disappear.
+    """
+    key = ["ts", "field_name", "field_value"]
+    signed = changes.groupBy(*key).agg(F.sum("frequency").alias("change"))
+    frequency = (F.col("frequency") + F.coalesce("change", F.lit(0))).cast("long")
+    kept = stored.join(signed, key, "left").withColumn("frequency", frequency)
+    new = signed.where("change > 0").withColumnRenamed("change", "frequency").join(stored.select(*key), key, "left_anti")
+    added = dictionary_from_frequencies(new.select(*FREQUENCY_KEYS), vocab, feed_name)
+    return kept.where("frequency > 0").select(*INSTANCE_COLUMNS).unionByName(added)
+
+
 def schema_dictionary(spark: SparkSession, schema: T.StructType, vocab: Vocabulary | CachedAnswers,
                       feed_name: str, batch_id: str) -> DataFrame:
     """Each matching column name, with the concept it names. Reads no rows of the feed."""

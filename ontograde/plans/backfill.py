@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ontograde.functions.text import is_blank
 from ontograde.operators import columns
+from ontograde.operators.dictionary import INSTANCE_SCHEMA, changed_dictionary
 from ontograde.operators.vocabulary import Vocabulary, annotate
 from ontograde.plans.profile import output_names, output_specs, profile
 from ontograde.sources.store import ResultStore
@@ -57,19 +58,35 @@ def erase_rows(spark: SparkSession, feed: DataFrame, feed_name: str, vocab: Voca
                store: ResultStore, gone: Column, chunk_size: int = DEFAULT_CHUNK) -> list[str]:
     """Makes a feed's stored profile read as if the rows where `gone` is true had never arrived.
 
-    Only stored batches with such rows are profiled again, from the rows that remain; a batch left
-    without rows keeps no results. Returns these batches. The feed itself isn't changed, so later
-    profiles must leave the rows out too. Replaced runs stay on disk until the store's owner deletes
-    the folders that `ResultStore.replaced_runs` names.
+    Only stored batches with such rows change. Their dictionaries are brought up to date by taking away
+    the counts of those rows, so no value is counted or annotated again, and the other results follow
+    from them; a batch left without rows keeps no results. Returns these batches. Erasing again changes
+    nothing. The feed itself isn't changed, so later profiles must leave the rows out too. Replaced runs
+    stay on disk until the store's owner deletes the folders that `ResultStore.replaced_runs` names.
     """
     gone = F.coalesce(gone, F.lit(False))
     stored = {r.ts for r in store.visible_runs("dd_instance", feed_name).select("ts").collect()}
     affected = [b for b in columns.batch_ids(feed.where(gone)) if b in stored]
     remaining = feed.where(~gone)
-    present = set(columns.batch_ids(remaining))
-    kept = [b for b in affected if b in present]
-    for i in range(0, len(kept), chunk_size):
-        profile(spark, remaining, feed_name, vocab, store, kept[i:i + chunk_size])
+    rows = feed.where(F.col(columns.BATCH_COLUMN).isin(affected)).groupBy(columns.BATCH_COLUMN).agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(~gone).alias("rest"))
+    counts = {r[0]: r for r in rows.collect()}
+    no_match = output_specs(feed_name, feed.schema)[f"{feed_name}_semantic_no_match"]
+    held = {r.ts: r.rows for r in store.row_counts(
+        no_match.table, no_match.schema, feed_name, affected, no_match.batch_col).collect()}
+    present = [b for b in affected if counts[b].rest]
+    # The stored rows tell whether a batch was profiled with the rows that go, without them, or otherwise.
+    subtract = [b for b in present if held[b] == counts[b]["all"]]
+    anew = [b for b in present if held[b] not in (counts[b]["all"], counts[b].rest)]
+    for i in range(0, len(subtract), chunk_size):
+        some = subtract[i:i + chunk_size]
+        counted = columns.value_frequencies(
+            feed.where(gone & F.col(columns.BATCH_COLUMN).isin(some)), nonblank=True)
+        stored_rows = store.read("dd_instance", INSTANCE_SCHEMA, feed_name, some)
+        rest = changed_dictionary(stored_rows, counted.withColumn("frequency", -F.col("frequency")), vocab, feed_name)
+        profile(spark, remaining, feed_name, vocab, store, some, validate=False, dictionary=rest)
+    for i in range(0, len(anew), chunk_size):
+        profile(spark, remaining, feed_name, vocab, store, anew[i:i + chunk_size])
     emptied = [b for b in affected if b not in present]
     if emptied:
         store.commit([

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontograde.functions.text import qcol
+from ontograde.operators.dominance import dominant_ontology
+from ontograde.operators.indicators import valid_match
 from ontograde.operators.responses import CachedAnswers
 from ontograde.plans import profile as prof
 from ontograde.plans.backfill import backfill, erase_rows
 from ontograde.plans.jobs import EXAMPLE_BATCH, FEEDS, FIRST_BATCH, SPECIMEN, Tables
 from ontograde.plans.published import publish
+from ontograde.plans.valid_index import ValidIndex
+from ontograde.sources.databases import fresh_database
 from ontograde.sources.store import ResultStore, fresh_store
 
 #: Batches profiled by one job when a whole feed is. Any number gives the same rows.
@@ -74,10 +78,23 @@ def profile_against_history(spark: SparkSession, tables_dir: str, together: int
     the batches before it; returns the stored indicators."""
     t = Tables(spark, tables_dir)
     store = fresh_store(spark, "arrivals")
-    backfill(spark, t.feed(), SPECIMEN, t.vocab, store, chunk_size=together, scope="history", fallback=True)
+    index = ValidIndex(spark, fresh_database(spark, "arrivals"))
+    backfill(spark, t.feed(), SPECIMEN, t.vocab, store, chunk_size=together, scope="history", fallback=True,
+             valid_index=index)
     return _indicators(store, t)
 
 
+def first_valid_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first batch of each feed in which each value was valid, from an index that each feed's results
+    are added to once."""
+    t = Tables(spark, tables_dir)
+    index = ValidIndex(spark, fresh_database(spark, "validity"))
+    for name in FEEDS:
+        found = t.stored_dictionary(None, name)
+        index.update(valid_match(found, dominant_ontology(found)))
+    return index.first()
+
+
 def erase_subject_from_results(spark: SparkSession, tables_dir: str,
                                subject: str = "SBJ-0000000") -> DataFrame:
     """Profiles every batch of specimen_valid, then erases one subject from all stored results; returns

@@ -45,6 +45,7 @@ from ontograde.operators.indicators import (
 )
 from ontograde.operators.responses import CachedAnswers
 from ontograde.operators.vocabulary import Vocabulary
+from ontograde.plans.valid_index import ValidIndex
 from ontograde.sources.store import RUN_COLUMN, ResultStore, Staged
 
 DOMINANT_SCHEMA = T.StructType(
@@ -133,6 +134,7 @@ class History:
     store: ResultStore
     feed_name: str
     batches: Sequence[str]
+    index: ValidIndex | None = None
 
     def __post_init__(self) -> None:
         stored = self.store.visible_runs("dominant_ontology", self.feed_name).select("ts").distinct()
@@ -154,7 +156,11 @@ class History:
         return self._by_then(dictionary, stored.unionByName(dominant), ["ontology_uri"], "left_semi")
 
     def never_valid(self, dictionary: DataFrame, valid: DataFrame) -> DataFrame:
-        """Dictionary rows whose value was valid neither in their batch nor in an earlier one."""
+        """Dictionary rows whose value was valid neither in their batch nor in an earlier one. With an
+        index, which learns of the present batches, no earlier results are read."""
+        if self.index:
+            self.index.update(valid)
+            return self.index.never_valid(dictionary)
         stored = self.store.read(f"{self.feed_name}_semantic_valid_match", INDICATOR_SCHEMA,
                                  self.feed_name, self.earlier, "processing_dttm")
         facts = stored.unionByName(valid.select(*stored.columns)).withColumnRenamed("processing_dttm", "ts")
@@ -175,6 +181,8 @@ def profile(
     commit: bool = True,
     batch_col: str = BATCH_COLUMN,
     validate: bool = True,
+    dictionary: DataFrame | None = None,
+    valid_index: ValidIndex | None = None,
 ) -> list[Staged]:
     """Profiles the given batches of a feed (all batches when None) into `store`.
 
@@ -184,7 +192,9 @@ def profile(
     dominated any column counts everywhere, and a value once valid is no longer partial. `outputs`
     limits which of the six tables are written; `commit=False` leaves the runs staged and
     invisible. With `validate`, the request is checked before anything is written (see
-    `require_valid_request`). Returns the staged runs.
+    `require_valid_request`). `dictionary` passes the batches' instance dictionary when it is known
+    already. With `valid_index`, the history scope looks up once valid values there instead of in the
+    stored results. Returns the staged runs.
     """
     if batches is None:
         batches = batch_ids(feed, batch_col)
@@ -211,10 +221,8 @@ def profile(
         )
         stage("dd_schema", per_batch.select(*SCHEMA_SCHEMA.fieldNames()))
     if needs_dictionary:
-        d_run = store.stage(
-            "dd_instance", instance_dictionary(rows, vocab, feed_name, batch_col),
-            feed_name, batches, "ts", mode,
-        )
+        known = dictionary if dictionary is not None else instance_dictionary(rows, vocab, feed_name, batch_col)
+        d_run = store.stage("dd_instance", known, feed_name, batches, "ts", mode)
         if "dd_instance" in wanted:
             staged.append(d_run)
         dictionary = read_staged(store, d_run, INSTANCE_SCHEMA)
@@ -227,7 +235,7 @@ def profile(
         if no_match_t in wanted:
             stage(no_match_t, mask_columns(rows, matched_pairs(dictionary), batch_col))
         if {valid_t, partial_t} & wanted:
-            history = History(store, feed_name, batches) if scope == "history" else None
+            history = History(store, feed_name, batches, valid_index) if scope == "history" else None
             if history:
                 eligible = history.established(dictionary, dominant)
             elif scope == "global":

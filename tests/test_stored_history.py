@@ -4,11 +4,15 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from fixtures import concepts, items, ontologies
+from ontograde.operators.columns import value_frequencies
+from ontograde.operators.dictionary import changed_dictionary, instance_dictionary
 from ontograde.operators.responses import CachedAnswers
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.plans import backfill as bf
 from ontograde.plans import profile as prof
 from ontograde.plans.published import publish
+from ontograde.plans.valid_index import ValidIndex
+from ontograde.sources.databases import fresh_database
 from ontograde.sources.service import vocabulary_answers
 from ontograde.sources.store import ResultStore
 
@@ -36,17 +40,42 @@ def test_each_batch_is_judged_by_the_batches_before_it(spark, scratch):
         "valid": {("9", "red"), ("9", "blue"), ("10", "bolt"), ("10", "gear"), ("11", "red")},
         "partial": {("9", "bolt"), ("10", "Red"), ("11", "red")},
     }
-    for size in (1, 3):
+    for size in (1, 3, "index"):
         store = ResultStore(spark, f"{scratch}/{size}")
+        index = ValidIndex(spark, fresh_database(spark, "tested")) if size == "index" else None
         for _ in range(2):
-            bf.backfill(spark, feed, "items", _vocab(spark), store, chunk_size=size, scope="history",
-                        fallback=True)
+            bf.backfill(spark, feed, "items", _vocab(spark), store, chunk_size=1 if index else size,
+                        scope="history", fallback=True, valid_index=index)
         for indicator, table in (("valid", "valid_match"), ("partial", "partial_valid_match")):
             stored = prof.stored_output(store, "items", feed.schema, f"items_semantic_{table}").collect()
             assert {(r.processing_dttm, r.field_value) for r in stored} == want[indicator]
             assert len(stored) == len(want[indicator])
 
 
+def test_index_keeps_the_first_batch_whatever_the_order(spark):
+    index = ValidIndex(spark, fresh_database(spark, "tested"), buckets=4)
+    columns = "feed_name string, field_name string, field_value string, processing_dttm string"
+    batches = [[("f", "a", "red", "10"), ("f", "a", "Red", "10"), ("g", "a", "red", "10")],
+               [("f", "a", "red", "9"), ("f", "b", "red", "11")], [("f", "a", "red", "100")]]
+    for rows in (*batches, *batches):
+        index.update(spark.createDataFrame(rows, columns))
+    want = {("f", "a", "red", "9"), ("f", "a", "Red", "10"), ("g", "a", "red", "10"), ("f", "b", "red", "11")}
+    assert sorted(map(tuple, index.first().collect())) == sorted(want)
+    assert spark.table(index.table).count() == 5
+
+
+def test_signed_counts_change_only_their_values(spark):
+    feed = spark.createDataFrame(
+        [(1, "red", "a", "1"), (2, "red", "a", "1"), (3, "blue", "b", "1"), (4, "zzz", "b", "1")], FEED_DDL)
+    later = spark.createDataFrame([(5, "cog", "c", "1"), (6, "red", "c", "1"), (7, "qqq", "c", "2")], FEED_DDL)
+    vocab = _vocab(spark)
+    gone = value_frequencies(feed.where("n in (1, 3)"), nonblank=True).withColumn("frequency", -F.col("frequency"))
+    changes = gone.unionByName(value_frequencies(later, nonblank=True))
+    got = changed_dictionary(instance_dictionary(feed, vocab, "f"), changes, vocab, "f")
+    want = instance_dictionary(feed.where("n not in (1, 3)").unionByName(later), vocab, "f")
+    assert rows_of_spark(got) == rows_of_spark(want) and want.count() == 2
+
+
 def test_erased_rows_leave_no_trace_in_the_results(spark, scratch):
     rows = [(1, "bolt", "x", "1"), (2, "bolt", "x", "1"), (3, "red", "y", "1"),
             (4, "gear", "x", "2"), (5, "blue", None, "3"), (6, "cog", "y", "3")]
