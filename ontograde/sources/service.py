@@ -1,9 +1,9 @@
 """Filling the annotation-service cache for keys it does not hold yet.
 
 `fetch_responses` calls a user-supplied `fetch(key) -> body` for every distinct key without a
-cached successful answer, spread over `partitions` tasks with `mapInPandas`. A call that raises
-gives a row with a NULL body and the error, so the key stays pending and is tried again next
-time. Spark may run a task twice, so `fetch` must be safe to repeat; store the answers (for
+cached successful answer, spread over `partitions` tasks with `mapInPandas`, each with several calls in
+flight. A key whose calls all fail gives a row with a NULL body and the last error, so it stays pending
+and is tried again next time. Spark may run a task twice, so `fetch` must be safe to repeat; store the answers (for
 example with `ResponseCache.merge`) before relying on them. Cell values are sent to whatever
 `fetch` calls, so calling a remote service is always the caller's explicit choice.
 
@@ -14,7 +14,10 @@ their tables. So a cache can be filled without any service.
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,24 +29,59 @@ from ontograde.operators.vocabulary import Vocabulary, annotate
 RESPONSE_DDL = "key string, body string, error string, fetched_at timestamp"
 
 
+class Pace:
+    """Spaces out the calls of one task, and holds all of them back for a while after an error."""
+
+    def __init__(self, per_second: float | None, first_wait: float, longest_wait: float):
+        self.gap = 1 / per_second if per_second else 0.0
+        self.first_wait, self.longest_wait = first_wait, longest_wait
+        self.lock, self.next_call, self.wait = threading.Lock(), 0.0, 0.0
+
+    def take_turn(self) -> None:
+        with self.lock:
+            start = max(self.next_call, time.monotonic())
+            self.next_call = start + self.gap
+        time.sleep(max(0.0, start - time.monotonic()))
+
+    def report(self, failed: bool) -> None:
+        """After each failure in a row the wait doubles; a success ends it."""
+        with self.lock:
+            self.wait = min(self.longest_wait, 2 * self.wait or self.first_wait) if failed else 0.0
+            self.next_call = max(self.next_call, time.monotonic() + self.wait)
+
+
 def fetch_responses(keys: DataFrame, fetch: Callable[[str], str],
-                    cached: DataFrame | None = None, partitions: int = 4) -> DataFrame:
-    """(key, body, error, fetched_at) for each distinct key not yet answered in `cached`."""
+                    cached: DataFrame | None = None, partitions: int = 4, calls: int = 8,
+                    per_second: float | None = None, attempts: int = 3, first_wait: float = 0.5,
+                    longest_wait: float = 60.0) -> DataFrame:
+    """(key, body, error, fetched_at) for each distinct key not yet answered in `cached`.
+
+    Each of the `partitions` tasks keeps up to `calls` calls in flight and starts at most `per_second` of
+    them a second. A call that fails is made again up to `attempts` times in all, after a wait that doubles
+    with every failure in a row from `first_wait` to `longest_wait` seconds.
+    """
     todo = keys.select("key").distinct() if cached is None else pending_keys(keys, cached)
 
+    def ask(key: str, pace: Pace) -> tuple:
+        error = None
+        for _ in range(attempts):
+            pace.take_turn()
+            try:
+                body = fetch(key)
+            except Exception as exc:
+                pace.report(failed=True)
+                error = f"{type(exc).__name__}: {exc}"
+            else:
+                pace.report(failed=False)
+                return key, body, None, pd.Timestamp.now(tz="UTC")
+        return key, None, error, pd.Timestamp.now(tz="UTC")
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            bodies, errors, times = [], [], []
-            for key in pdf["key"]:
-                try:
-                    bodies.append(fetch(key))
-                    errors.append(None)
-                except Exception as exc:
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(pd.Timestamp.now(tz="UTC"))
-            yield pd.DataFrame({"key": pdf["key"], "body": bodies, "error": errors,
-                                "fetched_at": times})
+        pace = Pace(per_second, first_wait, longest_wait)
+        with ThreadPoolExecutor(calls) as pool:
+            for pdf in batches:
+                answers = list(pool.map(lambda key: ask(key, pace), pdf["key"]))
+                yield pd.DataFrame(answers, columns=["key", "body", "error", "fetched_at"])
 
     return todo.repartition(partitions).mapInPandas(call, RESPONSE_DDL)
 

@@ -1,7 +1,8 @@
 import json
+import time
 
 from ontograde.plans.cache import FETCH_SCHEMA, LOCAL_ANSWERS, ResponseCache, answer_locally, fill_caches
-from ontograde.sources.service import concept_answers, ontology_answers
+from ontograde.sources.service import concept_answers, fetch_responses, ontology_answers
 from ontograde.sources.store import ResultStore
 
 
@@ -55,3 +56,33 @@ def test_terms_classes_and_ontologies_are_answered_and_stored_without_a_service(
     assert bodies["class:red"]["synonym"] == ["ruby"] and bodies["onto:1"]["name"] == "First"
     assert sum(store.read(LOCAL_ANSWERS, FETCH_SCHEMA, kind).count() for kind in ("recommender", "class", "ontology")) == 4
     assert ResponseCache(store, 2, "class").read().count() == 0
+
+
+def test_calls_overlap_up_to_their_number_and_keep_their_pace(spark):
+    def timed(key):
+        start = time.time()
+        time.sleep(0.3)
+        return json.dumps([start, time.time()])
+
+    keys = spark.createDataFrame([(str(i),) for i in range(24)], "key string")
+    spans = [json.loads(r.body) for r in fetch_responses(keys, timed, partitions=1, calls=6).collect()]
+    overlap = max(sum(a <= start < b for a, b in spans) for start, _ in spans)
+    assert len(spans) == 24 and 4 <= overlap <= 6
+    assert max(b for _, b in spans) - min(a for a, _ in spans) < 24 * 0.3 / 2
+    paced = fetch_responses(keys.limit(6), timed, partitions=1, calls=6, per_second=10).collect()
+    starts = sorted(json.loads(r.body)[0] for r in paced)
+    assert all(b - a > 0.05 for a, b in zip(starts, starts[1:], strict=False))
+
+
+def test_failed_calls_are_made_again(spark, scratch):
+    def flaky(key):
+        with open(f"{scratch}/{key}", "a+") as tries:
+            tries.write("x")
+            tries.seek(0)
+            if len(tries.read()) < (3 if key == "late" else 9):
+                raise TimeoutError("busy")
+        return "[]"
+
+    keys = spark.createDataFrame([("late",), ("never",)], "key string")
+    got = {r.key: (r.body, r.error) for r in fetch_responses(keys, flaky, attempts=3, first_wait=0.01).collect()}
+    assert got == {"late": ("[]", None), "never": (None, "TimeoutError: busy")}
