@@ -6,6 +6,7 @@ Items are partitioned by their number of shingles, and each partition sets the s
 more hash than an item of that size may miss and still be contained. So a document that contains an
 item always holds at least one hash of its sketch, whatever the document's own length. Documents
 that hold one are candidates, and their shingles are then compared with the item's, word by word.
+Only letters and digits count, as quotation marks and other punctuation vary around a quoted item.
 
 The items are sent to the tasks in blocks of bounded size, and each block is one pass over the
 documents; documents are never shuffled.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontograde.llm.shingles import shingle_hashes, shingles_of, slices
+from ontograde.llm.shingles import shingle_hashes, shingles_of, slices, without_marks
 
 #: Bytes of item text that are searched for in one pass over the documents.
 BLOCK_BYTES = 4 << 20
@@ -35,8 +36,9 @@ class ItemIndex:
     def __init__(self, items: list[tuple], shingle_words: int, threshold: float):
         self.size, self.threshold = shingle_words, threshold
         self.ids = [item for item, _ in items]
-        self.shingles = [shingles_of(text, shingle_words) for _, text in items]
-        rows, hashes = shingle_hashes(pa.array([text or "" for _, text in items], pa.string()), shingle_words)
+        texts = without_marks(pa.array([text or "" for _, text in items], pa.string()))
+        self.shingles = [shingles_of(text, shingle_words) for text in texts.to_pylist()]
+        rows, hashes = shingle_hashes(texts, shingle_words)
         holders: dict[int, list[int]] = defaultdict(list)
         bounds = np.searchsorted(rows, np.arange(len(items) + 1))
         for item in range(len(items)):
@@ -60,6 +62,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(row, item, shingles found) of the items contained in a text column without nulls."""
+        texts = without_marks(texts)
         rows, hashes = shingle_hashes(texts, self.size)
         maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
         if not len(maybe):

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontograde.llm.shingles import WORD, mix, shingle_hashes, slices, words_of
+from ontograde.llm.shingles import WORD, mix, shingle_hashes, slices, without_marks, words_of
 
 BANDS = 32
 _FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -49,25 +49,29 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the "
+     "terms of the GNU General Public License as published by the Free Software Foundation; either version "
+     "2 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the "
+     "terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the "
+     "terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the "
+     "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+     "version 2.1 of the License, or (at your option) any later version."),
 ]
 FIELDS = "license string, template int, first_word long, n_shingles long, n_found long"
 
 
-_MARKS = r"[^\pL\pM\pN\x20\x09-\x0D]+"
-
-
-def _plain(texts: pa.Array) -> pa.Array:
-    """Texts without punctuation and other marks; words of marks alone vanish."""
-    return pc.replace_substring_regex(texts, _MARKS, "")
-
-
 class TemplateIndex:
     """Templates by shingle length and size group with their MinHash values. Templates with fewer words
     than a shingle are one shingle of their own length."""
 
     def __init__(self, texts: list[str], shingle_words: int, threshold: float):
         self.threshold = threshold
-        plain = _plain(pa.array(texts, pa.string()))
+        plain = without_marks(pa.array(texts, pa.string()))
         rows, hashes = shingle_hashes(plain, shingle_words)
         self.shingles = [np.unique(hashes[rows == i]) for i in range(len(texts))]
         self.groups: dict[int, dict[int, list[dict[int, list[int]]]]] = {}
@@ -85,7 +89,7 @@ class TemplateIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(row, template, first word, shingles found) for the best place of each template that a
         text column without nulls contains; of equally good places, the first."""
-        plain = _plain(texts)
+        plain = without_marks(texts)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for size in self.groups.keys() | self.single.keys():
             rows, hashes = shingle_hashes(plain, size)
@@ -96,7 +100,7 @@ class TemplateIndex:
         worded: tuple[int, list[int]] = (-1, [])
         for row, template, place, found in self._clearest(best):
             if worded[0] != row:
-                words = _plain(pa.array(WORD.findall(texts[row].as_py()), pa.string()))
+                words = without_marks(pa.array(WORD.findall(texts[row].as_py()), pa.string()))
                 worded = row, np.flatnonzero(pc.binary_length(words).to_numpy(zero_copy_only=False)).tolist()
             yield row, template, worded[1][place], found
 

@@ -1,9 +1,10 @@
 """Quality rules for texts: bad lines go first, then documents that lose too much.
 
 Sentences may run over line breaks, so each paragraph (successive lines that aren't blank) should
-hold the end of a sentence, in the marks of any script; else all its lines fail. Otherwise each line
-is judged on its own: it should not shout, nor be navigation (menus and tables of links, told by
-their separators and symbols) or boilerplate (phrases of notices and page furniture). Failing lines
+hold the end of a sentence, in the marks of any script, or a marked heading or list item; else all its
+lines fail. Otherwise each line is judged on its own: it should not shout, nor be navigation (menus and
+tables of links, told by their separators and symbols) or boilerplate (lines made up largely of phrases
+of notices and page furniture; articles may mention them). Failing lines
 are removed. A document is rejected when it fails a base rule on its whole text, or when the lines
 removed hold too much of it.
 
@@ -38,6 +39,10 @@ BOILERPLATE = [
     "cookie policy", "privacy policy", "terms of use", "terms of service", "enable javascript",
     "lorem ipsum", "subscribe to our", "sign up for our", "click here to", "skip to content",
 ]
+#: A line is boilerplate when such phrases make up more than this share of its characters.
+PHRASE_SHARE = 0.4
+#: How headings and list items begin in plain text and Markdown.
+ITEM = r"^[\x20\t]*(?:#{1,6}|[-*+\x{2022}\x{2013}]|\d{1,3}[.)])[\x20\t]+(?=\S)"
 #: A line is navigation when symbols and separators make up more than this share of its characters.
 SYMBOL_SHARE = 0.04
 #: A document is rejected when the lines removed hold more than this share of its words' characters.
@@ -49,9 +54,13 @@ def bad_line(line: Column, symbols: Column) -> Column:
     """Whether a line shouts or fails the navigation or boilerplate rules. `symbols` is the number of
     symbols in the whole text: without any, no line needs counting."""
     shouting = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}\S*\s+\S*\p{Lu}")
-    navigation = (symbols > 0) & (F.regexp_count(line, F.lit(SYMBOLS)) > F.length(line) * SYMBOL_SHARE)
+    count = lambda part: F.regexp_count(part, F.lit(SYMBOLS))
+    navigation = (symbols > 0) & (count(line) > F.length(line) * SYMBOL_SHARE) & (
+        count(F.regexp_replace(line, ITEM, "")) > F.length(line) * SYMBOL_SHARE)
     initials = "".join(sorted({phrase[0] for phrase in BOILERPLATE}))
-    boilerplate = F.lower(line).rlike(f"(?=[{initials}])(?:{'|'.join(BOILERPLATE)})")
+    phrases = f"(?=[{initials}])(?:{'|'.join(BOILERPLATE)})"
+    rest = F.length(F.regexp_replace(F.lower(line), phrases, ""))
+    boilerplate = F.lower(line).rlike(phrases) & (rest < (1 - PHRASE_SHARE) * F.length(line))
     return shouting | navigation | boilerplate
 
 
@@ -70,7 +79,7 @@ def text_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     own = [F.col(f"`{c}`") for c in docs.columns if c not in made]
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     lines = lambda part: F.filter(F.split(part, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    finished = F.filter(F.split("__text", BLANK_LINES, -1), lambda paragraph: paragraph.rlike(SENTENCE_END))
+    finished = F.filter(F.split("__text", BLANK_LINES, -1), lambda paragraph: paragraph.rlike(f"(?m){SENTENCE_END}|{ITEM}"))
     steps = docs.select(*own, text.alias("__text")).select(
         *own, "__text", F.array_remove(F.split("__text", SPACE, -1), "").alias("__words"),
         lines(F.col("__text")).alias("__lines"), F.flatten(F.transform(finished, lines)).alias("__finished"),

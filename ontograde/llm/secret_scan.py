@@ -33,6 +33,8 @@ class CharacterClass:
     candidate: str
     window: int
     threshold: float
+    #: Whether paths and names made of words can be written in this alphabet; see `MIXED_SHARE`.
+    words: bool = False
 
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,7 +52,7 @@ CLASSES = [
                    24, 3.5),
     CharacterClass(_LETTERS + "0123456789+/_-",
                    r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[\w+/-]{24,}",
-                   24, 3.9),
+                   24, 3.9, words=True),
 ]
 #: Characters of the shortest secret: shorter values, and shorter rests beside known forms, are none.
 LEAST = 8
@@ -60,6 +62,11 @@ ALLOWED = [
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)0123456789|abcdefghij",
 ]
+#: Words as they stand in addresses, paths and class names, numbers of their own, and what joins them.
+WORDS = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}|(?<![A-Za-z0-9])(?:[A-Za-z]{1,3}|[0-9]+)(?![A-Za-z0-9])|[/_-]"
+#: A string is harmless when less than this share of it lies outside such words. Of random keys of 40
+#: characters 99 % have more, of file paths and class names hardly any.
+MIXED_SHARE = 0.4
 
 
 def _matches(text: Column, pattern: str, keep) -> Column:
@@ -160,7 +167,12 @@ def random_stretches(value: Column, cls: CharacterClass) -> Column:
 
 def _entropy_spans(text: Column, cls: CharacterClass, allowed: list[str]) -> Column:
     harmless = "|".join(f"(?:{form})" for form in allowed) or "(?!)"
-    candidates = _matches(text, cls.candidate, lambda match, _: ~match.rlike(harmless))
+
+    def suspicious(match: Column, group: Column) -> Column:
+        mixed = F.length(F.regexp_replace(match, WORDS, "")) >= MIXED_SHARE * F.length(match)
+        return ~match.rlike(harmless) & mixed if cls.words else ~match.rlike(harmless)
+
+    candidates = _matches(text, cls.candidate, suspicious)
     return F.flatten(F.transform(candidates, lambda c: F.transform(
         random_stretches(c["value"], cls),
         lambda s: F.struct((c["start"] + s["start"]).alias("start"), (c["start"] + s["end"]).alias("end")),
@@ -175,7 +187,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     Kinds: `assign` (a value of 8 or more characters given to a password-like name), `access` (an
     access key id), `hex` (32 or more hexadecimal digits) and `entropy` (random-looking strings, or what
     of them lies outside the other spans). Null and empty texts have none. `allowed` replaces the patterns
-    of harmless strings, which only concern `entropy`. A column named `spans_col` is replaced.
+    of harmless strings, which only concern `entropy`; strings made mostly of words never count there. A column named `spans_col` is replaced.
     """
     allowed = ALLOWED if allowed is None else allowed
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))

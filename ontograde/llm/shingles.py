@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at once, unless a single text is longer: bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_MARKS = r"[^\pL\pM\pN\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -28,6 +30,11 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
+def without_marks(texts: pa.Array) -> pa.Array:
+    """Texts without punctuation and other marks; words of marks alone vanish."""
+    return pc.replace_substring_regex(texts, _MARKS, "")
+
+
 def words_of(text: str | None) -> list[str]:
     """The lower-cased words of one text, the same words that `shingle_hashes` sees."""
     return WORD.findall((text or "").encode().translate(_LOWER.tobytes()).decode())
