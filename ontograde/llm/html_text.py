@@ -4,6 +4,10 @@ A page is cut into blocks of text at its block-level tags. Each block is describ
 count and link density, those of the blocks before and after it, and by the kind of element it
 stands in. A decision tree, trained on the blocks of a small labelled table of example pages, tells
 which blocks belong to the article.
+
+Where a page marks its article, everything in it stays, link lists too, but for what is marked as
+standing beside the text. Word counts and link densities decide on pages without such marks, and where
+a name fits a section of the article as well as page furniture, as `related` or `discussion` do.
 """
 
 from __future__ import annotations
@@ -38,13 +42,18 @@ SILENT = RAW | frozenset("noscript template svg object canvas select button anno
 MAIN_TAGS = frozenset({"article", "main"})
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
 #: Words in an element's class or id that tell what it holds.
-MAIN_WORDS = frozenset("article content entry post story main body text".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+MAIN_WORDS = ARTICLE_WORDS | frozenset("content main body text".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright discussion disqus footer form gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice popup promo promoted promotion related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "copyright disqus footer form gdpr header login masthead modal nav navbar navigation newsletter notice "
+    "popup promo promoted promotion replies reply respond sidebar signup sponsor sponsored subscribe".split()
 )
+#: Words that name sections of articles as well as what stands beside them.
+EITHER_WORDS = frozenset("discussion menu related share sharing social toolbar widget".split())
+#: In an article, the ids of these elements are targets of links and say nothing about furniture.
+ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd".split())
+MAIN, ASIDE, EITHER = 1, -1, 2
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
@@ -54,27 +63,40 @@ _TOKEN = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 #: A slash that ends the tag, not the value of an attribute.
 _SELF_CLOSED = re.compile(r"(?:^|[\s\"'])[^\s\"'=]*/\Z")
-_HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_HINT = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+")
 #: What an element has beside it doesn't tell what it is: `content has-sidebar` holds content.
 _BESIDE = re.compile(r"\b(?:has|with|no)-[\w-]+", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
-#: `beside_article`: other blocks of the page stand in an article, this one doesn't.
+#: `standing` grows with what the markup says for the article: -2 in an aside, -1 beside the page's
+#: article, 0 on a page that marks none, 1 in an article but in an element whose name fits both, 2 in
+#: an article.
 FEATURES = [
-    "words", "link_density", "words_before", "link_density_before", "words_after",
-    "link_density_after", "beside_article", "in_aside",
+    "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "standing",
 ]
 
 
-def _role(tag: str, rest: str) -> int:
-    """1 for an element that holds an article, -1 for one that stands beside it, else 0."""
+def _role(tag: str, rest: str, in_article: bool) -> int:
+    """MAIN for an element that holds an article, ASIDE for one that stands beside it, EITHER for one
+    whose name fits both, else 0."""
     if tag in ("body", "head", "html"):
         return 0
-    named = " ".join(_HINT.findall(rest)) if "=" in rest else ""
-    hints = {w.lower() for w in _HINT_WORD.findall(_BESIDE.sub("", named))}
-    if tag in ASIDE_TAGS or hints & ASIDE_WORDS:
-        return -1
-    return 1 if tag in MAIN_TAGS or hints & MAIN_WORDS else 0
+    hints: set[str] = set()
+    for kind, value in _HINT.findall(rest) if "=" in rest else ():
+        words = {w.lower() for w in _HINT_WORD.findall(_BESIDE.sub("", value))}
+        # The id of a section tells its topic: `related-work` is no list of related pages.
+        if in_article and kind.lower() == "id" and (
+                tag in ANCHORS or words - ASIDE_WORDS - EITHER_WORDS - MAIN_WORDS):
+            continue
+        hints |= words
+    own_header = "header" in hints | {tag} and hints & ARTICLE_WORDS
+    if own_header:
+        hints.discard("header")
+    if tag in ASIDE_TAGS and not (tag == "header" and own_header) or hints & ASIDE_WORDS:
+        return ASIDE
+    if hints & EITHER_WORDS:
+        return EITHER
+    return MAIN if tag in MAIN_TAGS or hints & MAIN_WORDS else 0
 
 
 def _tokens(html: str) -> list[tuple[int, int, re.Match | None, str]]:
@@ -117,13 +139,17 @@ def _tokens(html: str) -> list[tuple[int, int, re.Match | None, str]]:
     return found
 
 
-def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
-    """The text blocks of a page in order: (text, words, words in links, in_article, in_aside).
+#: A text block: text, words, words in links, in_article, in_aside, in_either.
+Block = tuple[str, int, int, int, int, int]
+
+
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page in order.
 
     Character references are decoded and white space is made single spaces. Unclosed and stray tags
     are tolerated: an end tag closes the nearest open element of its name, if there is one.
     """
-    found: list[tuple[str, int, int, int, int]] = []
+    found: list[Block] = []
     open_tags: list[tuple[str, int]] = []
     parts: list[str] = []
     link_parts: list[str] = []
@@ -137,7 +163,7 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
             roles = [role for i, (tag, role) in enumerate(open_tags)
                      if not (tag == "form" and i < inner or tag == "header" and i > inner >= 0)]
             linked = len(unescape("".join(link_parts)).split())
-            found.append((text, text.count(" ") + 1, linked, int(1 in roles), int(-1 in roles)))
+            found.append((text, text.count(" ") + 1, linked, *(int(role in roles) for role in (MAIN, ASIDE, EITHER))))
         parts.clear()
         link_parts.clear()
 
@@ -169,62 +195,85 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int]]:
         elif tag not in VOID and not token["rest"].endswith("/"):
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-            open_tags.append((tag, _role(tag, token["rest"])))
+            in_article = any(role == MAIN for _, role in open_tags)
+            open_tags.append((tag, _role(tag, token["rest"], in_article)))
     parts.append(html[at:])
     flush()
     return found
 
 
-def features(page: list[tuple[str, int, int, int, int]]) -> list[list[float]]:
+def features(page: list[Block]) -> list[list[float]]:
     """The values of FEATURES for each block of a page; beyond its ends there are no words."""
-    sizes = [(float(words), linked / words) for _, words, linked, _, _ in page]
+    sizes = [(float(words), linked / words) for _, words, linked, *_ in page]
     around = [(0.0, 0.0), *sizes, (0.0, 0.0)]
-    marked = any(main and not aside for _, _, _, main, aside in page)
-    return [
-        [*around[i + 1], *around[i], *around[i + 2], float(marked and not main), float(aside)]
-        for i, (_, _, _, main, aside) in enumerate(page)
-    ]
+    marked = any(main and not aside for *_, main, aside, _ in page)
+
+    def standing(main: int, aside: int, either: int) -> float:
+        if aside:
+            return -2.0
+        return 2.0 - either if main else -float(marked)
 
+    return [[*around[i + 1], *around[i], *around[i + 2], standing(*block[3:])] for i, block in enumerate(page)]
 
-def example_pages() -> Iterator[tuple[str, set[str]]]:
-    """The labelled table: made-up pages, each with the texts of its article's blocks. Every page
-    combines a way to mark up the article with things that stand around it; lengths vary, as an
-    article has short paragraphs and a comment can be long."""
-    sizes, made = Random(1), count()
 
-    def text() -> str:
-        return " ".join([f"block{next(made)}", *(f"w{i}" for i in range(int(90 ** sizes.random()) - 1))]) + "."
+def example_pages(seed: int = 1) -> Iterator[tuple[str, set[str]]]:
+    """The labelled table: made-up pages, each with the texts of its article's blocks.
+
+    Every page combines a way to mark up the article, or none, with things that stand around it, marked
+    or not. Names that fit both stand on sections of articles and on furniture alike, so there only
+    lengths, links and neighbours tell them apart.
+    """
+    sizes, made = Random(seed), count()
+
+    def text(least: int, most: int) -> str:
+        return " ".join([f"block{next(made)}", *(f"w{i}" for i in range(sizes.randint(least, most) - 1))])
 
     def links() -> str:
-        return "".join(f'<li><a href="/{i}">{text()}</a></li>' for i in range(sizes.randint(1, 6)))
+        return "".join(f'<li><a href="/{i}">{text(1, 6)}</a></li>' for i in range(sizes.randint(2, 8)))
+
+    def paragraphs() -> list[str]:
+        """Mostly long paragraphs, with a short one here and there."""
+        return [text(*((15, 150) if sizes.random() < 0.9 else (5, 14))) for _ in range(sizes.randint(2, 7))]
+
+    marked = ["<article>{}</article>", "<main>{}</main>", '<div class="post-content">{}</div>',
+              '<div id="content"><div>{}</div></div>', '<table><tr><td class="story">{}</td></tr></table>']
+    unmarked = ["<section>{}</section>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
+    def like_article() -> str:
+        """Text that only its mark tells from an article: what readers comment can be as long."""
+        return "".join(f"<p>{text(1, 200)}</p>" for _ in range(sizes.randint(1, 5)))
 
-    frames = [
-        "<article>{}</article>", "<main>{}</main>", '<div class="post-content">{}</div>',
-        '<div id="content"><div>{}</div></div>', '<table><tr><td class="story">{}</td></tr></table>',
-        "<section>{}</section>", "<div>{}</div>",
-    ]
     asides = [
-        lambda: f'<aside class="sidebar"><p>{text()}</p><ul>{links()}</ul></aside>',
-        lambda: f'<section id="comments"><div class="comment-body"><p>{text()}</p><p>{text()}</p></div></section>',
-        lambda: f'<div class="cookie-notice">{text()}</div><div class="ad">{text()}</div>',
-        lambda: f'<form class="newsletter"><p>{text()}</p></form><ul>{links()}</ul>',
+        lambda: f'<aside class="sidebar">{like_article()}<ul>{links()}</ul></aside>',
+        lambda: f'<div id="comments"><div class="comment-body">{like_article()}</div></div>',
+        lambda: f'<div class="cookie-notice">{like_article()}</div><div class="ad">{text(1, 90)}</div>',
+        lambda: f'<form class="newsletter">{like_article()}</form>',
     ]
-    for frame, aside, _ in product(frames, asides, range(6)):
-        article = [text() for _ in range(sizes.randint(1, 9))]
-        body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in article[1:])
-        inner, outer = "", ""
-        if "<article>" in frame or "<main>" in frame:
-            inner, outer = aside(), f"<div><p>{text()}</p>{text()}</div>"
+    for frame, aside, name, _ in product(marked + unmarked, asides, sorted(EITHER_WORDS), range(2)):
+        title, body, section = text(1, 14), paragraphs(), [text(1, 8), text(15, 150), text(15, 150)]
+        article = [title, *body, *section]
+        inside = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in body)
+        inside += f'<section class="{name}"><h2>{section[0]}</h2><p>{section[1]}</p><p>{section[2]}</p></section>'
+        furniture = f'<div class="{name}"><p>{text(1, 5)}</p><ul>{links()}</ul></div>'
+        before, after = f"<div><ul>{links()}</ul></div>", f"<div><ul>{links()}</ul><p>{text(3, 12)}</p></div>"
+        if frame in marked:
+            listed = [text(1, 8) for _ in range(3)]
+            article += listed
+            inside += "<ul>" + "".join(f'<li><a href="/">{item}</a></li>' for item in listed) + "</ul>"
+            inside += furniture + (aside() if "article" in frame or "main" in frame else "")
+            before += f"<div>{like_article()}</div>"
         yield (
-            f"<body><header><p>{text()}</p></header><nav><ul>{links()}</ul></nav>"
-            f"{outer}{frame.format(body + inner)}{aside()}<footer><p>{text()}</p></footer></body>"
+            f"<body><header><p>{text(1, 20)}</p></header><nav><ul>{links()}</ul></nav>{before}"
+            f"{frame.format(inside)}{furniture}{aside()}{after}<footer><p>{text(2, 15)}</p></footer></body>"
         ), set(article)
+    for _ in range(40):
+        lines = [text(1, 40) for _ in range(sizes.randint(1, 4))]
+        yield "".join(f"<p>{line}</p>" for line in lines), set(lines)
 
 
 Tree = tuple | bool
 
 
-def train(spark: SparkSession, max_depth: int = 6) -> Tree:
+def train(spark: SparkSession, max_depth: int = 8) -> Tree:
     """Trains the decision tree on the blocks of the example pages. Returns it as nested tuples
     (feature, threshold, tree if at most the threshold, tree if above) with True for article."""
     rows = []
@@ -232,7 +281,7 @@ def train(spark: SparkSession, max_depth: int = 6) -> Tree:
         page = blocks(html)
         rows += [(float(b[0] in article), Vectors.dense(f)) for b, f in zip(page, features(page), strict=True)]
     table = spark.createDataFrame(rows, ["label", "features"])
-    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=1).fit(table)
+    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=1).fit(table)
     lines = iter(model.toDebugString.splitlines()[1:])
 
     def node() -> Tree:
