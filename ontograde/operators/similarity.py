@@ -4,7 +4,7 @@ Candidates: texts are normalised (lower case, single spaces, trimmed); a value a
 candidates when their normal forms are equal or share a one-character deletion, which covers a
 letter dropped, doubled, changed or swapped with its neighbour, and case or spacing variants. This
 is an equi-join on deletion keys, so a pair is formed only when the texts are that close, never all
-pairs of a group.
+pairs of a group. Every spelling is paired once, however many values and concepts share it.
 
 Scoring: a logistic regression (Spark ML) over features of a pair - bigram Jaccard, token Jaccard,
 length ratio, common prefix and equal first letter. It is trained on the vocabulary itself:
@@ -63,12 +63,16 @@ def with_signature(df: DataFrame, text: str) -> DataFrame:
     )
 
 
+def spellings(signed: DataFrame) -> DataFrame:
+    """One row per normal form of the rows of `with_signature`."""
+    return signed.select("norm", "grams", "toks").dropDuplicates(["norm"])
+
+
 def candidates(values: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Pairs whose normalised texts are equal or share a one-character deletion. `values` has
-    `vid`, `phrases` has `pid`; both have been through `with_signature`."""
-    vk = values.select("vid", F.explode(deletion_keys(F.col("norm"))).alias("key"))
-    pk = phrases.select("pid", F.explode(deletion_keys(F.col("norm"))).alias("key"))
-    return vk.join(pk, "key").select("vid", "pid").distinct()
+    """Pairs (v_norm, p_norm) of `spellings` that are equal or share a one-character deletion."""
+    vk = values.select(F.col("norm").alias("v_norm"), F.explode(deletion_keys(F.col("norm"))).alias("key"))
+    pk = phrases.select(F.col("norm").alias("p_norm"), F.explode(deletion_keys(F.col("norm"))).alias("key"))
+    return vk.join(pk, "key").select("v_norm", "p_norm").distinct()
 
 
 def _jaccard(a: Column, b: Column) -> Column:
@@ -78,11 +82,9 @@ def _jaccard(a: Column, b: Column) -> Column:
 
 
 def pair_features(pairs: DataFrame, values: DataFrame, phrases: DataFrame) -> DataFrame:
-    v = values.select("vid", F.col("norm").alias("v_norm"), F.col("grams").alias("v_grams"),
-                      F.col("toks").alias("v_toks"))
-    p = phrases.select("pid", F.col("norm").alias("p_norm"), F.col("grams").alias("p_grams"),
-                       F.col("toks").alias("p_toks"))
-    joined = pairs.join(v, "vid").join(p, "pid")
+    v = values.toDF("v_norm", "v_grams", "v_toks")
+    p = phrases.toDF("p_norm", "p_grams", "p_toks")
+    joined = pairs.join(v, "v_norm").join(p, "p_norm")
     lv, lp = F.length("v_norm"), F.length("p_norm")
     prefix = F.size(F.filter(
         F.sequence(F.lit(1), F.least(lv, lp)),
@@ -136,31 +138,28 @@ class Matcher:
         rows without candidates give no row. Values more than twice as long as the longest
         phrase cannot be a misspelt phrase and are not signed at all."""
         longest = self.phrases.agg(F.max(F.length("norm"))).first()[0] or 0
-        v = (
-            with_signature(values.withColumn("vid", F.xxhash64(*[F.col(k) for k in keys])), text)
-            .where(F.length("norm") <= 2 * longest)
-            .cache()
-        )
-        pairs = candidates(v, self.phrases)
-        scored = self.model.transform(pair_features(pairs, v, self.phrases))
-        prob = vector_to_array("probability")[1]
-        best = Window.partitionBy("vid").orderBy(prob.desc(), F.col("pid"))
+        v = with_signature(values, text).where(F.length("norm") <= 2 * longest).cache()
+        known, spelt = spellings(self.phrases), spellings(v)
+        scored = self.model.transform(pair_features(candidates(spelt, known), spelt, known))
+        # Ties go to the first spelling, and among concepts spelt alike to the first class.
+        best = Window.partitionBy("v_norm").orderBy(F.col("p").desc(), "p_norm")
         top = (
-            scored.withColumn("p", prob)
+            scored.select("v_norm", "p_norm", vector_to_array("probability")[1].alias("p"))
             .where(F.col("p") >= min_probability)
             .withColumn("r", F.row_number().over(best))
             .where(F.col("r") == 1)
-            .select("vid", "pid", F.col("p").alias("probability"))
         )
-        info = self.phrases.select("pid", "class_uri", "ontology_uri", "phrase")
-        return v.join(top, "vid").join(info, "pid").select(
+        concept = self.phrases.groupBy(F.col("norm").alias("p_norm")).agg(
+            F.min(F.struct("class_uri", "ontology_uri", "phrase")).alias("concept"))
+        found = top.join(concept, "p_norm").select(
+            F.col("v_norm").alias("norm"), "concept.*", F.col("p").alias("probability"))
+        return v.select(*keys, "norm").join(found, "norm").select(
             *keys, "class_uri", "ontology_uri", "phrase", "probability"
         )
 
 
 def phrase_table(vocab_phrases: DataFrame) -> DataFrame:
     p = vocab_phrases.select("class_uri", "ontology_uri", "phrase").distinct()
-    p = p.withColumn("pid", F.xxhash64("class_uri", "phrase"))
     return with_signature(p, "phrase").cache()
 
 
@@ -169,16 +168,14 @@ def train(vocab_phrases: DataFrame, holdout: Column | None = None, seed: int = 7
     left out of training."""
     phrases = phrase_table(vocab_phrases)
     train_phrases = phrases if holdout is None else phrases.where(~holdout)
-    variants = misspellings(train_phrases).withColumn(
-        "vid", F.xxhash64("class_uri", "text")
-    )
-    v = with_signature(variants, "text")
-    pairs = candidates(v, phrases)
-    labelled = pair_features(pairs, v.select("vid", "norm", "grams", "toks"), phrases).join(
-        v.select("vid", F.col("class_uri").alias("true_class")), "vid"
-    ).join(phrases.select("pid", "class_uri"), "pid").withColumn(
-        "label", (F.col("class_uri") == F.col("true_class")).cast("double")
-    )
+    variants = with_signature(misspellings(train_phrases), "text")
+    spelt, known = spellings(variants), spellings(phrases)
+    # A pair is right if any concept has both spellings, so concepts that share a label don't disagree.
+    right = variants.select("class_uri", F.col("norm").alias("v_norm")).join(
+        phrases.select("class_uri", F.col("norm").alias("p_norm")), "class_uri"
+    ).select("v_norm", "p_norm", F.lit(1.0).alias("label")).distinct()
+    labelled = pair_features(candidates(spelt, known), spelt, known).join(
+        right, ["v_norm", "p_norm"], "left").fillna(0.0, ["label"])
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),

@@ -459,9 +459,9 @@ def approx_column_coverage(spark: SparkSession, tables_dir: str, batch: str = EX
                            min_rows: int = 1000, sample_target: int = 40000,
                            seed: int = 17) -> DataFrame:
     """Share of non-blank rows whose value matches the vocabulary, per column with at least
-    `min_rows` non-blank rows, from a row sample sized for about `sample_target` values of the
-    smallest such column (the whole batch when it is smaller)."""
-    from ontograde.operators.estimates import nonblank_counts, sample_rows
+    `min_rows` non-blank rows. Each column has its own sampling rate, for about `sample_target` of its
+    values, so a sparse column doesn't make the others read more."""
+    from ontograde.operators.estimates import nonblank_counts
 
     t = Tables(spark, tables_dir)
     rows = t.batch(batch)
@@ -469,9 +469,9 @@ def approx_column_coverage(spark: SparkSession, tables_dir: str, batch: str = EX
     qualifying = sorted(n for n, c in counts.items() if c >= min_rows)
     if not qualifying:
         return spark.createDataFrame([], "field_name string, estimated_coverage double")
-    fraction = min(1.0, sample_target / min(counts[n] for n in qualifying))
-    sample = sample_rows(rows, fraction, seed)
-    freqs = columns.value_frequencies(sample, nonblank=True)
+    rates = F.create_map(*[F.lit(x) for n in qualifying for x in (n, min(1.0, sample_target / counts[n]))])
+    freqs = columns.value_frequencies(
+        rows, nonblank=True, cells=F.rand(seed) < F.coalesce(rates[F.col("field_name")], F.lit(0.0)))
     matched = dictionary.dictionary_from_frequencies(freqs, t.vocab, SPECIMEN)
     m = matched.groupBy("field_name").agg(F.sum("frequency").alias("matched"))
     n = freqs.groupBy("field_name").agg(F.sum("frequency").alias("nonblank"))

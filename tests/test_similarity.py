@@ -24,3 +24,16 @@ def test_unrelated_text_is_not_matched(spark):
     # Made-up texts unlike any phrase.
     odd = spark.createDataFrame([("qqqq",), ("zz top",), ("",), ("   ",)], "text string")
     assert matcher.match(odd, "text", ["text"]).count() == 0
+
+
+def test_concepts_that_share_a_label_are_matched_alike(spark):
+    phrases = vocabulary_phrases(concepts(spark))
+    twins = phrases.withColumn("class_uri", F.concat("class_uri", F.lit("-twin")))
+    matcher = train(phrases.unionByName(twins))
+    label = phrases.where(F.length("phrase") >= 6).agg(F.min("phrase")).first()[0]
+    misspelt = label[:3] + label[4:]
+    values = spark.createDataFrame([(1, misspelt), (2, misspelt), (None, f" {label.upper()} ")], "row long, text string")
+    got = matcher.match(values, "text", ["row"]).collect()
+    assert sorted((r.row or 0) for r in got) == [0, 1, 2]
+    assert {r.phrase for r in got} == {label} and len({r.class_uri for r in got}) == 1
+    assert not got[0].class_uri.endswith("-twin")
