@@ -1,18 +1,15 @@
 """Estimates that bound their work instead of touching every value exactly.
 
 * distinct values per column: HyperLogLog++ sketches merged across partitions;
-* heavy values: each partition keeps only the values above 1/k of its own rows (hashed to 64
-  bits on the JVM first, so Python sees fixed-width numbers), the partial counts are summed per
-  value, and the few surviving candidates are counted exactly with a broadcast semi-join whose
-  size is bounded by the threshold;
+* heavy values: sketches of frequent items, of fixed size and merged across partitions, name a few
+  candidates per column, which are counted exactly with a broadcast join;
 * sampled dominant ontology and sampled coverage: the profile of a Bernoulli row sample, scaled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,58 +24,25 @@ def approx_distinct(cells: DataFrame, keys: list[str], rsd: float = 0.01) -> Dat
     )
 
 
-def _local_heavy(k: int):
-    """Per-partition summary: values above 1/k of the partition's rows of their column, and
-    the partition's row count per column (as a row with a NULL hash)."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            c = pdf.groupby(["field_name", "h"], sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.astype("int64")
-        totals = counts.groupby(level=0).sum()
-        threshold = totals.reindex(counts.index.get_level_values(0)).to_numpy() / k
-        heavy = counts[counts.to_numpy() > threshold].reset_index(name="cnt")
-        heavy["h"] = heavy["h"].astype("Int64")
-        tot = totals.reset_index(name="cnt")
-        tot["h"] = pd.array([None] * len(tot), dtype="Int64")
-        yield pd.concat([heavy, tot[["field_name", "h", "cnt"]]], ignore_index=True)
-
-    return summarise
-
-
 def heavy_values(cells: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
     """Values filling at least `share` of their column's non-blank rows, with exact counts.
 
-    A value at `share` of N rows is at least share - 1/k of N in the summed per-partition
-    summaries (each partition undercounts by at most 1/k of its rows), so candidates at that
-    level include every heavy value, and there are at most 1 / (share - 1/k) per column.
+    A sketch of frequent items per column, with 4k counters, is off by less than 1/k of the column's rows
+    N. A value at `share` of N is therefore among the 1 / (share - 1/k) values with the highest estimates;
+    these candidates are counted exactly. A sketch keeps its size however many values there are.
     Output: field_name, field_value, estimated_count, n (the column's non-blank rows).
     """
-    nonblank = cells.where(~is_blank(F.col("field_value")))
-    hashed = nonblank.select("field_name", F.xxhash64("field_value").alias("h"))
-    summaries = hashed.mapInPandas(_local_heavy(k), "field_name string, h long, cnt long")
-    summed = summaries.groupBy("field_name", "h").agg(F.sum("cnt").alias("cnt"))
-    totals = summed.where(F.col("h").isNull()).select("field_name", F.col("cnt").alias("n"))
-    candidates = (
-        summed.where(F.col("h").isNotNull())
-        .join(F.broadcast(totals), "field_name")
-        .where(F.col("cnt") >= (share - 1.0 / k) * F.col("n"))
-        .select("field_name", "h")
-    )
-    exact = (
-        nonblank.withColumn("h", F.xxhash64("field_value"))
-        .join(F.broadcast(candidates), ["field_name", "h"], "left_semi")
-        .groupBy("field_name", "field_value")
-        .agg(F.count(F.lit(1)).alias("estimated_count"))
-    )
+    nonblank = cells.where(~is_blank(F.col("field_value"))).withColumn("h", F.xxhash64("field_value"))
+    most = math.ceil(1 / (share - 1 / k)) + 1
+    columns_seen = nonblank.groupBy("field_name").agg(
+        F.expr(f"approx_top_k(h, {most}, {max(4 * k, most)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    candidates = columns_seen.select("field_name", "n", F.explode("top.item").alias("h"))
     return (
-        exact.join(F.broadcast(totals), "field_name")
+        nonblank.join(F.broadcast(candidates), ["field_name", "h"])
+        .groupBy("field_name", "field_value", "n")
+        .agg(F.count(F.lit(1)).alias("estimated_count"))
         .where(F.col("estimated_count") >= share * F.col("n"))
-        .select("field_name", "field_value", F.col("estimated_count").cast("long"), "n")
+        .select("field_name", "field_value", "estimated_count", "n")
     )
 
 

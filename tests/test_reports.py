@@ -34,6 +34,15 @@ def test_heavy_values_exact_and_complete(spark):
     assert got == want
 
 
+def test_heavy_values_among_many_distinct_ones(spark):
+    """Frequent values come out of fixed-size sketches: no row of the feed passes through Python."""
+    ids = spark.range(60_000).selectExpr("'f' as field_name", "cast(id as string) as field_value")
+    hot = spark.range(1_000).selectExpr("'f' as field_name", "'hot' as field_value")
+    found = estimates.heavy_values(ids.unionByName(hot).repartition(5), share=0.01, k=1000)
+    assert [tuple(r) for r in found.collect()] == [("f", "hot", 1_000, 61_000)]
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_over_shared_phrases(spark):
     members = [("a", "p1"), ("b", "p1"), ("b", "p2"), ("c", "p2"), ("d", "p3"), ("e", "p4"),
                ("f", "p4"), ("g", "p5")]
