@@ -50,22 +50,34 @@ def mix_shift(counts: DataFrame) -> DataFrame:
         best["class_uri"].alias("risen_class"))
 
 
+def concept_counts(feed: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The non-blank cells (`n`) per ts, field_name and class_uri, NULL for cells without a concept.
+
+    The cells without a concept are what remains of each column's total, so values are counted and matched
+    in one pass and never stored.
+    """
+    key = ["ts", "field_name"]
+    shared_dir(feed.sparkSession)
+    every = columns.value_cells(feed).where(~is_blank(F.col("field_value"))).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("cells"))
+    values = columns.value_frequencies(feed, nonblank=True)
+    matched = annotate(values, "field_value", [*key, "field_value", "frequency"], vocab).groupBy(
+        *key, "class_uri").agg(F.sum("frequency").alias("n"))
+    # Stored with one row per batch, column and concept, however large the feed is.
+    none = F.lit(None).cast("string").alias("class_uri")
+    counts = matched.unionByName(every.select(*key, none, F.col("cells").alias("n"))).checkpoint()
+    signed = counts.select(*key, none, F.when(F.col("class_uri").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n"))
+    rest = signed.groupBy(*key, "class_uri").agg(F.sum("n").alias("n")).where("n > 0")
+    return counts.where(F.col("class_uri").isNotNull()).unionByName(rest)
+
+
 def concept_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shift of every profiled column and batch of both feeds, and the concept that rose most."""
     t = Tables(spark, tables_dir)
-    shared_dir(spark)
-    keys = ["feed_name", "ts", "field_name", "field_value", "frequency"]
-    values = reduce(DataFrame.unionByName, [
-        columns.value_frequencies(t.feed(name), nonblank=True).withColumn("feed_name", F.lit(name))
-        for name in FEEDS]).select(*keys).checkpoint()
-    matched = annotate(values, "field_value", keys, t.vocab).groupBy(*keys[:3], "class_uri").agg(
-        F.sum("frequency").alias("n"))
-    every = values.groupBy(*keys[:3]).agg(F.sum("frequency").alias("cells"))
-    explained = matched.groupBy(*keys[:3]).agg(F.sum("n").alias("known"))
-    rest = every.join(explained, keys[:3], "left").select(
-        *keys[:3], F.lit(None).cast("string").alias("class_uri"),
-        (F.col("cells") - F.coalesce("known", F.lit(0))).alias("n")).where("n > 0")
-    return mix_shift(matched.unionByName(rest))
+    keys = ["feed_name", "ts", "field_name"]
+    return mix_shift(reduce(DataFrame.unionByName, [
+        concept_counts(t.feed(name), t.vocab).withColumn("feed_name", F.lit(name)) for name in FEEDS
+    ]).select(*keys, "class_uri", "n"))
 
 
 def corrections(feed: DataFrame, id_col: str, names: tuple[str, ...], vocab: Vocabulary,

@@ -90,6 +90,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_not_sorted_with_each_of_their_hits(spark):
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    plan = _plan(annotate(_terms(spark, TEXTS), "term", ["term"], vocab))
+    grouped = [line for line in plan.splitlines() if "Aggregate(key=[" in line and "ontology_uri" in line]
+    assert grouped and not any("term#" in line for line in grouped)
+
+
 def test_bucketed_vocabulary_is_not_shuffled(spark, scratch):
     vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=1)
     phrases = brute.phrases(concept_rows())
