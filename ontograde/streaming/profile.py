@@ -3,14 +3,18 @@
 Rows of any batch may arrive in any order and any micro-batch split, including rows of a batch
 that seemed complete. Each micro-batch (`foreachBatch`) updates, for the batches it touches only:
 
-* the stored rows of the feed (`stream_rows`, appended);
+* the stored rows of the feed (`stream_rows`, appended), from which no-match rows are masked;
 * the value histogram (`value_frequencies`): stored counts plus the micro-batch's counts;
-* the instance dictionary: stored rows with their new counts, plus annotations of the values new
-  to the batch (annotation depends only on the text, so known values are never annotated again);
+* the instance dictionary: stored rows with their new counts, plus annotations of the other values
+  of the micro-batch (stored values are never annotated again);
 * dominant ontologies and the valid and partial indicators, recomputed from the new dictionary;
 * no-match rows: the new rows masked and appended while a batch's matched columns stay the same,
   or every stored row of the batch masked again when they change.
 
+A profile keeps all of these or only the wanted ones and what they are made from. Since a micro-batch
+rewrites the batches that it touches, files are taken by size and not one by one: many small files then
+cost no more than a few large ones.
+
 The stored tables are the state. Every table written by a micro-batch is committed in one commit
 tagged with the micro-batch id, so a micro-batch replayed after a failure is recognised and
 skipped, and one that failed before its commit leaves nothing visible and is simply redone. With
@@ -19,7 +23,7 @@ the stream's checkpoint this gives exactly-once results across stops and restart
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontograde.operators import dominance, indicators
 from ontograde.operators.columns import BATCH_COLUMN, value_frequencies
-from ontograde.operators.dictionary import INSTANCE_SCHEMA, dictionary_from_frequencies
+from ontograde.operators.dictionary import INSTANCE_SCHEMA, changed_dictionary
 from ontograde.operators.vocabulary import Vocabulary
 from ontograde.plans.profile import DOMINANT_SCHEMA, INDICATOR_SCHEMA, read_staged
 from ontograde.sources.store import ResultStore, Staged
@@ -44,24 +48,29 @@ FREQUENCY_SCHEMA = T.StructType(
     ]
 )
 KEYS = ["ts", "field_name", "field_value"]
+#: Bytes of Parquet files that one micro-batch takes at most; a larger file comes alone.
+MICRO_BATCH_SIZE = 2 << 30
+OUTPUTS = ("frequencies", "dictionary", "dominant", "indicators", "no_match")
 
 
 def read_feed_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                     file_pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of a folder as a stream of feed rows."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_pattern)
-        .parquet(folder)
-    )
+                     file_pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files of a folder as a stream of feed rows. A micro-batch takes files of up to
+    `MICRO_BATCH_SIZE`, or `files_per_trigger` of them."""
+    limit = ("maxBytesPerTrigger", MICRO_BATCH_SIZE) if files_per_trigger is None else (
+        "maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).option("pathGlobFilter", file_pattern).parquet(folder)
 
 
 class StreamingProfile:
-    """Maintains one feed's stored profile from a stream of its rows."""
+    """Maintains one feed's stored profile, or the named `outputs` of it, from a stream of its rows."""
 
     def __init__(self, spark: SparkSession, feed_name: str, feed_schema: T.StructType,
-                 vocab: Vocabulary, store: ResultStore, batch_col: str = BATCH_COLUMN):
+                 vocab: Vocabulary, store: ResultStore, batch_col: str = BATCH_COLUMN,
+                 outputs: Sequence[str] = OUTPUTS):
+        if unknown := set(outputs) - set(OUTPUTS):
+            raise ValueError(f"outputs must be among {OUTPUTS}, not {sorted(unknown)}")
+        self.outputs = frozenset(outputs)
         self.spark = spark
         self.feed_name = feed_name
         self.schema = feed_schema
@@ -116,31 +125,42 @@ class StreamingProfile:
             staged.append(s)
             return s
 
-        new_rows = read_staged(
-            store, stage(ROWS_TABLE, rows, self.batch_col, "append"), self.schema, self.batch_col
-        )
+        new_rows = rows
+        if "no_match" in self.outputs:
+            new_rows = read_staged(
+                store, stage(ROWS_TABLE, rows, self.batch_col, "append"), self.schema, self.batch_col
+            )
         delta = value_frequencies(new_rows, self.batch_col, nonblank=True)
-        old_freqs = self.read(FREQUENCY_TABLE, batches)
-        freqs = old_freqs.unionByName(delta).groupBy(*KEYS).agg(
-            F.sum("frequency").cast("long").alias("frequency")
-        )
-        freqs = read_staged(store, stage(FREQUENCY_TABLE, freqs), FREQUENCY_SCHEMA)
+        if "frequencies" in self.outputs:
+            freqs = self.read(FREQUENCY_TABLE, batches).unionByName(delta).groupBy(*KEYS).agg(
+                F.sum("frequency").cast("long").alias("frequency")
+            )
+            stage(FREQUENCY_TABLE, freqs)
+        if self.outputs != {"frequencies"}:
+            self._stage_meanings(new_rows, delta, batches, stage)
+        store.commit(staged, stream_epoch=epoch, stream=self.stream_key)
 
+    def _stage_meanings(self, new_rows: DataFrame, delta: DataFrame, batches: list[str],
+                        stage: Callable[..., Staged]) -> None:
+        """Writes the dictionary after a micro-batch and the wanted outputs that follow from it."""
+        store = self.store
         old_dict = self.read("dd_instance", batches)
-        carried = old_dict.drop("frequency").join(freqs, KEYS).select(*INSTANCE_SCHEMA.fieldNames())
-        unseen = freqs.join(old_freqs.select(*KEYS), KEYS, "left_anti")
-        added = dictionary_from_frequencies(unseen, self.vocab, feed)
-        d = read_staged(
-            store, stage("dd_instance", carried.unionByName(added)), INSTANCE_SCHEMA
-        )
-        dom = read_staged(
-            store, stage("dominant_ontology", dominance.dominant_ontology(d)), DOMINANT_SCHEMA
-        )
-        valid = indicators.valid_match(d, dom)
-        stage(self.valid_table, indicators.drop_feed(valid), "processing_dttm")
-        partial = indicators.partial_match(d, valid)
-        stage(self.partial_table, indicators.drop_feed(partial), "processing_dttm")
-
+        changed_rows = changed_dictionary(old_dict, delta, self.vocab, self.feed_name)
+        d = read_staged(store, stage("dd_instance", changed_rows), INSTANCE_SCHEMA)
+        if self.outputs & {"dominant", "indicators"}:
+            dom = read_staged(
+                store, stage("dominant_ontology", dominance.dominant_ontology(d)), DOMINANT_SCHEMA
+            )
+        if "indicators" in self.outputs:
+            valid = indicators.valid_match(d, dom)
+            stage(self.valid_table, indicators.drop_feed(valid), "processing_dttm")
+            partial = indicators.partial_match(d, valid)
+            stage(self.partial_table, indicators.drop_feed(partial), "processing_dttm")
+        if "no_match" in self.outputs:
+            self._stage_no_match(new_rows, old_dict, d, batches, stage)
+
+    def _stage_no_match(self, new_rows: DataFrame, old_dict: DataFrame, d: DataFrame,
+                        batches: list[str], stage: Callable[..., Staged]) -> None:
         before = set(indicators.matched_pairs(old_dict))
         after = set(indicators.matched_pairs(d))
         changed = sorted(
@@ -160,7 +180,6 @@ class StreamingProfile:
             stage(self.no_match_table,
                   indicators.mask_columns(all_rows, pairs, self.batch_col),
                   self.batch_col, "replace", changed)
-        store.commit(staged, stream_epoch=epoch, stream=self.stream_key)
 
     # -- running ----------------------------------------------------------------------------
 

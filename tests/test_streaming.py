@@ -59,3 +59,15 @@ def test_a_feed_of_several_files_streams_like_one_table(spark, data_root, scratc
     got = streaming_value_frequencies(spark, scratch)
     want = columns.value_frequencies(feed, nonblank=True).select(got.columns)
     assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_small_files_share_a_micro_batch_and_only_wanted_tables_are_kept(spark, scratch):
+    feed = items(spark)
+    feed.repartition(3).write.parquet(f"{scratch}/landing")
+    store = ResultStore(spark, f"{scratch}/store")
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    sp = StreamingProfile(spark, "items", ITEMS_SCHEMA, vocab, store, outputs=["dictionary"])
+    sp.run(read_feed_stream(spark, f"{scratch}/landing", ITEMS_SCHEMA), f"{scratch}/ckpt")
+    commits = store.commits().select("table_name", "stream_epoch").distinct().collect()
+    assert [tuple(r) for r in commits] == [("dd_instance", 0)]
+    assert sorted(sp.dictionary().collect()) == sorted(instance_dictionary(feed, vocab, "items").collect())
