@@ -21,7 +21,7 @@ from ontograde.functions.text import is_blank
 from ontograde.operators import columns
 from ontograde.operators.dictionary import INSTANCE_SCHEMA, changed_dictionary
 from ontograde.operators.vocabulary import Vocabulary, annotate
-from ontograde.plans.profile import output_names, output_specs, profile
+from ontograde.plans.profile import output_names, output_specs, profile, read_staged
 from ontograde.sources.store import ResultStore
 
 DEFAULT_CHUNK = 16
@@ -109,23 +109,29 @@ TERM_SCHEMA = T.StructType(
 )
 
 
-def merge_new_terms(store: ResultStore, feed: DataFrame, feed_name: str, vocab: Vocabulary,
-                    batches: Sequence[str]) -> None:
-    """Adds the distinct non-blank values of `batches` that the term store lacks, annotated.
-
-    first_ts is the earliest of `batches` (numeric order) containing the text. The new rows are
-    appended for the batch they first occur in; stored terms are never annotated again.
-    """
-    order = {b: i for i, b in enumerate(batches)}
-    rank = F.create_map(*[x for b, i in order.items() for x in (F.lit(b), F.lit(i))])
+def new_terms(store: ResultStore, feed: DataFrame, feed_name: str, batches: Sequence[str]) -> DataFrame:
+    """The distinct non-blank values of `batches` that the term store lacks: term and first_ts, the
+    earliest of `batches` (in their order) containing the text. Reads the feed and the store once, and
+    keeps the rows of each batch together, so that batches can be merged one by one."""
+    rank = F.create_map(*[x for i, b in enumerate(batches) for x in (F.lit(b), F.lit(i))])
     cells = columns.value_cells(feed.where(F.col("processing_dttm").isin(list(batches))))
     seen = store.read(TERM_STORE, TERM_SCHEMA, feed_name, batch_col="first_ts").select("term")
-    new = (
+    first = (
         cells.where(~is_blank(F.col("field_value")))
         .groupBy(F.col("field_value").alias("term"))
-        .agg(F.min_by("ts", rank[F.col("ts")]).alias("first_ts"))
+        .agg(F.min(rank[F.col("ts")]).alias("place"))
         .join(seen, "term", "left_anti")
+        .select("term", F.get(F.array(*[F.lit(b) for b in batches]), F.col("place")).alias("first_ts"))
     )
+    staged = store.stage("new_terms", first, feed_name, batches, "first_ts")
+    return read_staged(store, staged, T.StructType([TERM_SCHEMA["term"], TERM_SCHEMA["first_ts"]]), "first_ts")
+
+
+def merge_new_terms(store: ResultStore, new: DataFrame, feed_name: str, vocab: Vocabulary,
+                    batches: Sequence[str]) -> None:
+    """Annotates the `new_terms` that came with `batches` and adds them to the term store, appended for
+    the batch they first occur in; stored terms are never annotated again."""
+    new = new.where(F.col("first_ts").isin(list(batches)))
     best = annotate(new, "term", ["term", "first_ts"], vocab)
     rows = new.join(best, ["term", "first_ts"], "left").select(*TERM_SCHEMA.fieldNames())
     store.write(TERM_STORE, rows, feed_name, list(batches), batch_col="first_ts", mode="append")
@@ -144,6 +150,7 @@ def incremental_terms(spark: SparkSession, feed: DataFrame, feed_name: str, voca
         .select("ts").distinct().collect()
     }
     pending = [b for b in batches if b not in done]
+    new = new_terms(store, feed, feed_name, pending) if pending else None
     for i in range(0, len(pending), batches_per_step):
-        merge_new_terms(store, feed, feed_name, vocab, pending[i:i + batches_per_step])
+        merge_new_terms(store, new, feed_name, vocab, pending[i:i + batches_per_step])
     return store.read(TERM_STORE, TERM_SCHEMA, feed_name, batch_col="first_ts")

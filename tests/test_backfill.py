@@ -70,6 +70,13 @@ def test_term_store_first_batch_and_no_reannotation(spark, scratch):
     assert again.count() == len(rows)
 
 
+def test_term_store_reads_the_feed_once_for_all_batches(spark, scratch, monkeypatch):
+    reads, cells = [], bf.columns.value_cells
+    monkeypatch.setattr(bf.columns, "value_cells", lambda *a, **b: reads.append(1) or cells(*a, **b))
+    got = bf.incremental_terms(spark, items(spark), "items", _vocab(spark), ResultStore(spark, scratch), ["b0", "b1"])
+    assert len(reads) == 1 and got.select("first_ts").distinct().count() == 2
+
+
 def test_fetch_health_per_day(spark):
     t0 = datetime.datetime(2026, 3, 1, 23, 30, tzinfo=datetime.timezone.utc)
     later = t0 + datetime.timedelta(hours=1)
