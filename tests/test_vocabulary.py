@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import brute
 from fixtures import concept_rows, concepts, ontologies
 from ontograde.operators.vocabulary import (
-    Vocabulary, annotate, annotate_hits, term_ontology_scores, vocabulary_phrases,
+    Vocabulary, annotate, annotate_hits, ontology_scores, term_ontology_scores, vocabulary_phrases,
 )
 
 # Made-up texts: phrases inside longer text, case and punctuation, overlaps, odd rows.
@@ -97,6 +97,17 @@ def test_texts_are_not_sorted_with_each_of_their_hits(spark):
     assert grouped and not any("term#" in line for line in grouped)
 
 
+def test_scores_are_added_up_without_the_texts(spark):
+    phrases = brute.phrases(concept_rows())
+    for limit in (1, 1 << 20):
+        vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=limit)
+        scores = ontology_scores(_terms(spark, TEXTS), "term", ["term"], vocab)
+        want = sorted((t, o, s) for t in set(TEXTS) for o, s in brute.scores(t, phrases).items())
+        assert sorted(tuple(r) for r in scores.collect()) == want
+        grouped = [x for x in _plan(scores).splitlines() if "Aggregate(key" in x and "sum(weight" in x]
+        assert grouped and not any("term#" in line for line in grouped)
+
+
 def test_bucketed_vocabulary_is_not_shuffled(spark, scratch):
     vocab = Vocabulary(concepts(spark), ontologies(spark), max_broadcast_bytes=1)
     phrases = brute.phrases(concept_rows())
