@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ontograde.functions.text import is_blank
 from ontograde.operators import columns, dominance
-from ontograde.operators.vocabulary import Vocabulary, annotate, annotate_hits, term_ontology_scores
+from ontograde.operators.vocabulary import Vocabulary, annotate, ontology_scores
 from ontograde.plans.jobs import FEEDS, SPECIMEN, VISIT, Tables
 from ontograde.sources.store import shared_dir
 
@@ -102,7 +102,7 @@ def withdrawal_impact(values: DataFrame, keys: list[str], vocab: Vocabulary) ->
     ontology. Output: keys, ontology_uri, explained_rows, lost_rows, dominant_before, dominant_after.
     """
     grain = [*keys, "field_value", "frequency"]
-    scores = term_ontology_scores(annotate_hits(values, "field_value", grain, vocab), grain)
+    scores = ontology_scores(values, "field_value", grain, vocab)
     best = Window.partitionBy(*grain).orderBy(F.col("score").desc(), "ontology_uri")
     ranked = scores.withColumn("place", F.row_number().over(best)).where("place <= 2")
     choices = ranked.groupBy(*grain).agg(
