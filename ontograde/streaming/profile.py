@@ -4,7 +4,8 @@ Rows of any batch may arrive in any order and any micro-batch split, including r
 that seemed complete. Each micro-batch (`foreachBatch`) updates, for the batches it touches only:
 
 * the stored rows of the feed (`stream_rows`, appended), from which no-match rows are masked;
-* the value histogram (`value_frequencies`): stored counts plus the micro-batch's counts;
+* the value histogram (`value_frequencies`): stored counts plus the micro-batch's counts, which are
+  counted and written once and read from there by all that follows;
 * the instance dictionary: stored rows with their new counts, plus annotations of the other values
   of the micro-batch (stored values are never annotated again);
 * dominant ontologies and the valid and partial indicators, recomputed from the new dictionary;
@@ -24,21 +25,25 @@ the stream's checkpoint this gives exactly-once results across stops and restart
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ontograde.functions.text import qcol
 from ontograde.operators import dominance, indicators
-from ontograde.operators.columns import BATCH_COLUMN, value_frequencies
-from ontograde.operators.dictionary import INSTANCE_SCHEMA, changed_dictionary
+from ontograde.operators.columns import BATCH_COLUMN, profiled_names, value_frequencies
+from ontograde.operators.dictionary import INSTANCE_SCHEMA, changed_dictionary, dictionary_from_frequencies
 from ontograde.operators.vocabulary import Vocabulary
-from ontograde.plans.profile import DOMINANT_SCHEMA, INDICATOR_SCHEMA, read_staged
+from ontograde.plans.profile import DOMINANT_SCHEMA, INDICATOR_SCHEMA, read_staged, staged_rows
 from ontograde.sources.store import ResultStore, Staged
 
 ROWS_TABLE = "stream_rows"
 FREQUENCY_TABLE = "value_frequencies"
+#: The counts of single micro-batches, which are never committed.
+NEW_VALUES = "new_values"
 FREQUENCY_SCHEMA = T.StructType(
     [
         T.StructField("ts", T.StringType()),
@@ -110,14 +115,9 @@ class StreamingProfile:
         """Applies one micro-batch of feed rows to the stored profile (the foreachBatch body)."""
         if self.epoch_done(epoch):
             return
-        batches = [
-            r.ts for r in rows.select(F.col(self.batch_col).alias("ts")).distinct().collect()
-            if r.ts is not None
-        ]
-        if not batches:
-            return
         store, feed = self.store, self.feed_name
         staged: list[Staged] = []
+        batches: list[str] = []
 
         def stage(table: str, df: DataFrame, batch_col: str = "ts", mode: str = "replace",
                   for_batches: list[str] | None = None) -> Staged:
@@ -125,27 +125,48 @@ class StreamingProfile:
             staged.append(s)
             return s
 
+        def written(table: str, df: DataFrame, schema: T.StructType, batch_col: str) -> Staged:
+            """`df` as a run for the batches that it turns out to have."""
+            run = store.stage(table, df, feed, [], batch_col, "append")
+            found = staged_rows(store, run, schema).select(qcol(batch_col)).distinct().collect()
+            return replace(run, batches=tuple(r[0] for r in found if r[0] is not None))
+
         new_rows = rows
         if "no_match" in self.outputs:
-            new_rows = read_staged(
-                store, stage(ROWS_TABLE, rows, self.batch_col, "append"), self.schema, self.batch_col
-            )
-        delta = value_frequencies(new_rows, self.batch_col, nonblank=True)
-        if "frequencies" in self.outputs:
+            kept = written(ROWS_TABLE, rows, self.schema, self.batch_col)
+            staged.append(kept)
+            new_rows = read_staged(store, kept, self.schema, self.batch_col)
+        every_value = "frequencies" in self.outputs
+        relevant = self.vocab.relevant_cells(new_rows) if self.outputs != {"frequencies"} else None
+        counts = value_frequencies(new_rows, self.batch_col, nonblank=True, cells=None if every_value else relevant)
+        counted = written(FREQUENCY_TABLE if every_value else NEW_VALUES, counts, FREQUENCY_SCHEMA, "ts")
+        batches += kept.batches if "no_match" in self.outputs else counted.batches
+        if not batches:
+            return
+        delta = read_staged(store, counted, FREQUENCY_SCHEMA)
+        if every_value and self._is_stored(FREQUENCY_TABLE, batches):
             freqs = self.read(FREQUENCY_TABLE, batches).unionByName(delta).groupBy(*KEYS).agg(
                 F.sum("frequency").cast("long").alias("frequency")
             )
             stage(FREQUENCY_TABLE, freqs)
+        elif every_value:
+            staged.append(replace(counted, mode="replace"))
         if self.outputs != {"frequencies"}:
-            self._stage_meanings(new_rows, delta, batches, stage)
+            self._stage_meanings(new_rows, delta.where(relevant) if every_value else delta, batches, stage)
         store.commit(staged, stream_epoch=epoch, stream=self.stream_key)
 
+    def _is_stored(self, table: str, batches: list[str]) -> bool:
+        return self.store.visible_runs(table, self.feed_name, batches).limit(1).count() > 0
+
     def _stage_meanings(self, new_rows: DataFrame, delta: DataFrame, batches: list[str],
                         stage: Callable[..., Staged]) -> None:
         """Writes the dictionary after a micro-batch and the wanted outputs that follow from it."""
         store = self.store
         old_dict = self.read("dd_instance", batches)
-        changed_rows = changed_dictionary(old_dict, delta, self.vocab, self.feed_name)
+        if self._is_stored("dd_instance", batches):
+            changed_rows = changed_dictionary(old_dict, delta, self.vocab, self.feed_name)
+        else:
+            changed_rows = dictionary_from_frequencies(delta, self.vocab, self.feed_name)
         d = read_staged(store, stage("dd_instance", changed_rows), INSTANCE_SCHEMA)
         if self.outputs & {"dominant", "indicators"}:
             dom = read_staged(
@@ -188,6 +209,10 @@ class StreamingProfile:
         """Starts the stream with this profile as its foreachBatch sink. Micro-batch ids are
         those of the stream's checkpoint, which identifies the stream in the commit log."""
         self.stream_key = checkpoint
+        if "no_match" not in self.outputs:
+            # The stream's source reads only these columns.
+            stream = stream.select(*[qcol(c) for c in stream.columns
+                                     if c == self.batch_col or c in profiled_names(stream.schema)])
         writer = (
             stream.writeStream.foreachBatch(process or self.process)
             .option("checkpointLocation", checkpoint)
