@@ -176,42 +176,37 @@ def row_status(batch_rows: DataFrame, valid: DataFrame, partial: DataFrame) -> D
     ).select("record_id", "valid_cells", "partial_cells", "unmatched_cells", "blank_cells")
 
 
-def _deletions(text: Column, length: Column) -> Column:
-    """Every string obtained by deleting one character, with its 1-based position."""
-    return F.transform(
-        F.sequence(F.lit(1), length),
-        lambda i: F.struct(
-            i.alias("pos"),
-            F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, length)).alias(
-                "key"
-            ),
-        ),
-    )
+def row_digest(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for all values of a row. Hashes pass over NULLs, so these are marked, and nested
+    values are hashed as JSON, where NULLs have their place."""
+    values = []
+    for f in rows.schema.fields:
+        nested = isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
+        values += [F.to_json(qcol(f.name)) if nested else qcol(f.name), qcol(f.name).isNull()]
+    return [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(("high", "low"))]
+
+
+def _edit_keys(text: Column, length: Column) -> Column:
+    """Hashes of a text and of every string obtained by deleting one of its characters. Two texts that are one
+    edit apart share one."""
+    shorter = F.transform(F.sequence(F.lit(1), length), lambda i: F.xxhash64(
+        F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, length))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))
 
 
 def one_edit_pairs(values: DataFrame, phrases: DataFrame) -> DataFrame:
     """Pairs (value row, phrase row) whose normal forms are exactly one edit apart.
 
-    `values` has `norm`; `phrases` has `lp`. Uses the deletion neighbourhood: a replacement
-    deletes the same position from both, an insertion or deletion turns one into the other by
-    one deletion. Only equi-joins on deletion keys; no pair is formed unless it matches.
+    `values` has `norm`; `phrases` has `lp`. Candidates come from one equi-join on the deletion
+    neighbourhoods: a replacement deletes the same position from both, an insertion or deletion turns one
+    into the other by one deletion. Their edit distance decides.
     """
     v = values.withColumn("n_len", F.length("norm"))
     p = phrases.withColumn("p_len", F.length("lp"))
     lengths = p.select(F.explode(F.array(
         F.col("p_len") - 1, F.col("p_len"), F.col("p_len") + 1)).alias("n_len")).distinct()
     v = v.join(F.broadcast(lengths), "n_len", "left_semi")
-    v_del = v.select("*", F.inline(_deletions(F.col("norm"), F.col("n_len"))))
-    p_del = p.select("*", F.inline(_deletions(F.col("lp"), F.col("p_len"))))
-    vcols = [c for c in values.columns]
-    pcols = [c for c in phrases.columns]
-    replace = v_del.join(
-        p_del.withColumnRenamed("key", "pkey").withColumnRenamed("pos", "ppos"),
-        (F.col("key") == F.col("pkey")) & (F.col("pos") == F.col("ppos"))
-        & (F.col("n_len") == F.col("p_len")) & (F.col("norm") != F.col("lp")),
-    ).select(*vcols, *pcols)
-    delete = v_del.join(p, (F.col("key") == F.col("lp")) & (F.col("n_len") == F.col("p_len") + 1))
-    delete = delete.select(*vcols, *pcols)
-    insert = v.join(p_del, (F.col("norm") == F.col("key")) & (F.col("p_len") == F.col("n_len") + 1))
-    insert = insert.select(*vcols, *pcols)
-    return replace.unionByName(delete).unionByName(insert).distinct()
+    v_keys = v.select(*values.columns, F.explode(_edit_keys(F.col("norm"), F.col("n_len"))).alias("edit_key"))
+    p_keys = p.select(*phrases.columns, F.explode(_edit_keys(F.col("lp"), F.col("p_len"))).alias("edit_key"))
+    pairs = v_keys.join(p_keys, "edit_key").where(F.levenshtein("norm", "lp") == 1)
+    return pairs.select(*values.columns, *phrases.columns).distinct()

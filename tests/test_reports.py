@@ -72,3 +72,16 @@ def test_null_blank_profile(spark):
 def test_normal_form_trims_unicode_space(spark):
     df = spark.createDataFrame([("  Serum\t",)], "v string")
     assert df.select(reports.normal_form(F.col("v"))).first()[0] == "serum"
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_have_different_digests(spark):
+    rows = spark.createDataFrame(
+        [("x", None, ["a", None]), (None, "x", ["a", None]), ("x", None, [None, "a"]), ("x", None, None),
+         ("x", None, ["a", None])], "a string, b string, c array<string>")
+    assert rows.select(*reports.row_digest(rows)).distinct().count() == 4
+
+
+def test_one_edit_pairs_are_replacements_insertions_and_deletions(spark):
+    values = spark.createDataFrame([(v,) for v in ("plasma", "plazma", "plasm", "plasmas", "plamsa", "plaszms")], "norm string")
+    phrases = spark.createDataFrame([("plasma",)], "lp string")
+    assert sorted(r.norm for r in reports.one_edit_pairs(values, phrases).collect()) == ["plasm", "plasmas", "plazma"]
