@@ -4,7 +4,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute
-from fixtures import concept_rows, concepts, ontologies
+from fixtures import concept_rows, concepts, items, ontologies
+from ontograde.operators.columns import value_frequencies
 from ontograde.operators.vocabulary import (
     Vocabulary, annotate, annotate_hits, ontology_scores, term_ontology_scores, vocabulary_phrases,
 )
@@ -157,3 +158,11 @@ def test_version_tells_vocabularies_apart(spark):
     assert Vocabulary(concepts(spark), ontologies(spark)).version == same.version
     fewer = concepts(spark).where("pref_label != 'red'")
     assert Vocabulary(fewer, ontologies(spark)).version != same.version
+
+
+def test_cells_without_a_word_that_starts_a_phrase_are_not_counted(spark):
+    feed = items(spark)
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    counted = value_frequencies(feed, nonblank=True, cells=vocab.relevant_cells(feed))
+    assert 0 < counted.count() < value_frequencies(feed, nonblank=True).count()
+    assert counted.where("field_name = 'sku'").count() == 0
