@@ -71,3 +71,11 @@ def test_small_files_share_a_micro_batch_and_only_wanted_tables_are_kept(spark,
     commits = store.commits().select("table_name", "stream_epoch").distinct().collect()
     assert [tuple(r) for r in commits] == [("dd_instance", 0)]
     assert sorted(sp.dictionary().collect()) == sorted(instance_dictionary(feed, vocab, "items").collect())
+
+
+def test_a_micro_batch_is_counted_once_and_only_where_it_can_match(spark, scratch):
+    store = ResultStore(spark, scratch)
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    StreamingProfile(spark, "items", ITEMS_SCHEMA, vocab, store, outputs=["dictionary"]).process(items(spark), 0)
+    counted = spark.read.parquet(store.table_path("new_values"))
+    assert counted.count() > 0 and counted.where("field_name = 'sku'").count() == 0
