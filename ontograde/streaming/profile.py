@@ -138,7 +138,8 @@ class StreamingProfile:
             new_rows = read_staged(store, kept, self.schema, self.batch_col)
         every_value = "frequencies" in self.outputs
         relevant = self.vocab.relevant_cells(new_rows) if self.outputs != {"frequencies"} else None
-        counts = value_frequencies(new_rows, self.batch_col, nonblank=True, cells=None if every_value else relevant)
+        some = {} if every_value else {"cells": relevant, "columns": self.vocab.relevant_columns(new_rows)}
+        counts = value_frequencies(new_rows, self.batch_col, nonblank=True, **some)
         counted = written(FREQUENCY_TABLE if every_value else NEW_VALUES, counts, FREQUENCY_SCHEMA, "ts")
         batches += kept.batches if "no_match" in self.outputs else counted.batches
         if not batches:

@@ -166,3 +166,11 @@ def test_cells_without_a_word_that_starts_a_phrase_are_not_counted(spark):
     counted = value_frequencies(feed, nonblank=True, cells=vocab.relevant_cells(feed))
     assert 0 < counted.count() < value_frequencies(feed, nonblank=True).count()
     assert counted.where("field_name = 'sku'").count() == 0
+
+
+def test_number_columns_are_read_only_for_phrases_that_start_with_a_number(spark):
+    feed = spark.createDataFrame([(5, "red", "b0")], "code long, shade string, processing_dttm string")
+    words = concepts(spark)
+    assert Vocabulary(words, ontologies(spark)).relevant_columns(feed) == ["shade"]
+    numbered = Vocabulary(words.withColumn("pref_label", F.lit("5 star")), ontologies(spark))
+    assert numbered.relevant_columns(feed) == ["code", "shade"]
