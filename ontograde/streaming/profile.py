@@ -120,14 +120,15 @@ class StreamingProfile:
         batches: list[str] = []
 
         def stage(table: str, df: DataFrame, batch_col: str = "ts", mode: str = "replace",
-                  for_batches: list[str] | None = None) -> Staged:
-            s = store.stage(table, df, feed, for_batches or batches, batch_col, mode)
+                  for_batches: list[str] | None = None, gather: bool = True) -> Staged:
+            s = store.stage(table, df, feed, for_batches or batches, batch_col, mode, gather)
             staged.append(s)
             return s
 
         def written(table: str, df: DataFrame, schema: T.StructType, batch_col: str) -> Staged:
-            """`df` as a run for the batches that it turns out to have."""
-            run = store.stage(table, df, feed, [], batch_col, "append")
+            """`df` as a run for the batches that it turns out to have. Files hold whole batches or a few, and
+            counts are put in order, so no row is moved."""
+            run = store.stage(table, df, feed, [], batch_col, "append", gather=False)
             found = staged_rows(store, run, schema).select(qcol(batch_col)).distinct().collect()
             return replace(run, batches=tuple(r[0] for r in found if r[0] is not None))
 
@@ -140,7 +141,8 @@ class StreamingProfile:
         relevant = self.vocab.relevant_cells(new_rows) if self.outputs != {"frequencies"} else None
         some = {} if every_value else {"cells": relevant, "columns": self.vocab.relevant_columns(new_rows)}
         counts = value_frequencies(new_rows, self.batch_col, nonblank=True, **some)
-        counted = written(FREQUENCY_TABLE if every_value else NEW_VALUES, counts, FREQUENCY_SCHEMA, "ts")
+        counted = (written(FREQUENCY_TABLE, counts.sortWithinPartitions("ts"), FREQUENCY_SCHEMA, "ts") if every_value
+                   else written(NEW_VALUES, counts, FREQUENCY_SCHEMA, "ts"))
         batches += kept.batches if "no_match" in self.outputs else counted.batches
         if not batches:
             return
@@ -194,14 +196,14 @@ class StreamingProfile:
             append_rows = new_rows.where(F.col(self.batch_col).isin(unchanged))
             stage(self.no_match_table,
                   indicators.mask_columns(append_rows, pairs, self.batch_col),
-                  self.batch_col, "append", unchanged)
+                  self.batch_col, "append", unchanged, gather=False)
         if changed:
             all_rows = self.read(ROWS_TABLE, changed).unionByName(
                 new_rows.where(F.col(self.batch_col).isin(changed))
             )
             stage(self.no_match_table,
                   indicators.mask_columns(all_rows, pairs, self.batch_col),
-                  self.batch_col, "replace", changed)
+                  self.batch_col, "replace", changed, gather=False)
 
     # -- running ----------------------------------------------------------------------------
 

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from fixtures import ITEMS_SCHEMA, concepts, items, ontologies
+from ontograde.operators.columns import value_frequencies
 from ontograde.operators.dictionary import instance_dictionary
 from ontograde.operators import dominance, indicators
 from ontograde.operators.vocabulary import Vocabulary
@@ -79,3 +80,17 @@ def test_a_micro_batch_is_counted_once_and_only_where_it_can_match(spark, scratc
     StreamingProfile(spark, "items", ITEMS_SCHEMA, vocab, store, outputs=["dictionary"]).process(items(spark), 0)
     counted = spark.read.parquet(store.table_path("new_values"))
     assert counted.count() > 0 and counted.where("field_name = 'sku'").count() == 0
+
+
+def test_new_counts_are_moved_once(spark, scratch):
+    store = ResultStore(spark, scratch)
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    moved = []
+    stage = store.stage
+    store.stage = lambda table, df, *args, **options: moved.append(
+        (table, df, options.get("gather", True))) or stage(table, df, *args, **options)
+    sp = StreamingProfile(spark, "items", ITEMS_SCHEMA, vocab, store, outputs=["frequencies"])
+    sp.process(items(spark), 0)
+    assert [(table, gather) for table, _, gather in moved] == [("value_frequencies", False)]
+    want = value_frequencies(items(spark), nonblank=True)
+    assert sorted(sp.frequencies().collect()) == sorted(want.select(*sp.frequencies().columns).collect())
