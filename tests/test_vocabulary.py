@@ -168,6 +168,14 @@ def test_cells_without_a_word_that_starts_a_phrase_are_not_counted(spark):
     assert counted.where("field_name = 'sku'").count() == 0
 
 
+def test_texts_join_their_annotation_in_partitions_that_are_never_merged(spark):
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    best = annotate(_terms(spark, TEXTS), "term", ["term"], vocab)
+    assert best.count() > 0
+    dealt = [line for line in _plan(best).splitlines() if "hashpartitioning(__high" in line]
+    assert any("REPARTITION_BY_NUM" in line for line in dealt)
+
+
 def test_number_columns_are_read_only_for_phrases_that_start_with_a_number(spark):
     feed = spark.createDataFrame([(5, "red", "b0")], "code long, shade string, processing_dttm string")
     words = concepts(spark)
