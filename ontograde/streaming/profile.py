@@ -4,8 +4,8 @@ Rows of any batch may arrive in any order and any micro-batch split, including r
 that seemed complete. Each micro-batch (`foreachBatch`) updates, for the batches it touches only:
 
 * the stored rows of the feed (`stream_rows`, appended), from which no-match rows are masked;
-* the value histogram (`value_frequencies`): stored counts plus the micro-batch's counts, which are
-  counted and written once and read from there by all that follows;
+* the value histogram (`value_frequencies`): the micro-batch's counts are appended, read from there by all
+  that follows and added up when the histogram is read, so earlier counts are never written again;
 * the instance dictionary: stored rows with their new counts, plus annotations of the other values
   of the micro-batch (stored values are never annotated again);
 * dominant ontologies and the valid and partial indicators, recomputed from the new dictionary;
@@ -99,7 +99,11 @@ class StreamingProfile:
             self.valid_table: (INDICATOR_SCHEMA, "processing_dttm"),
             self.partial_table: (INDICATOR_SCHEMA, "processing_dttm"),
         }[table]
-        return self.store.read(table, schema, self.feed_name, batches, batch_col)
+        visible = [tuple(r) for r in self.store.visible_runs(table, self.feed_name, batches).collect()]
+        rows = self.store.read(table, schema, self.feed_name, batches, batch_col, visible)
+        if table != FREQUENCY_TABLE or len({ts for _, ts, _ in visible}) == len(visible):
+            return rows
+        return rows.groupBy(*KEYS).agg(F.sum("frequency").cast("long").alias("frequency"))
 
     def epoch_done(self, epoch: int) -> bool:
         c = self.store.commits()
@@ -147,13 +151,8 @@ class StreamingProfile:
         if not batches:
             return
         delta = read_staged(store, counted, FREQUENCY_SCHEMA)
-        if every_value and self._is_stored(FREQUENCY_TABLE, batches):
-            freqs = self.read(FREQUENCY_TABLE, batches).unionByName(delta).groupBy(*KEYS).agg(
-                F.sum("frequency").cast("long").alias("frequency")
-            )
-            stage(FREQUENCY_TABLE, freqs)
-        elif every_value:
-            staged.append(replace(counted, mode="replace"))
+        if every_value:
+            staged.append(replace(counted, batches=tuple(batches)))
         if self.outputs != {"frequencies"}:
             self._stage_meanings(new_rows, delta.where(relevant) if every_value else delta, batches, stage)
         store.commit(staged, stream_epoch=epoch, stream=self.stream_key)

@@ -94,3 +94,17 @@ def test_new_counts_are_moved_once(spark, scratch):
     assert [(table, gather) for table, _, gather in moved] == [("value_frequencies", False)]
     want = value_frequencies(items(spark), nonblank=True)
     assert sorted(sp.frequencies().collect()) == sorted(want.select(*sp.frequencies().columns).collect())
+
+
+def test_counts_of_earlier_micro_batches_are_not_written_again(spark, scratch):
+    store = ResultStore(spark, scratch)
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    sp = StreamingProfile(spark, "items", ITEMS_SCHEMA, vocab, store, outputs=["frequencies"])
+    pieces = [items(spark).where("id in (1, 2)"), items(spark).where("id not in (1, 2)")]
+    for epoch, piece in enumerate(pieces):
+        sp.process(piece, epoch)
+    written = spark.read.parquet(store.table_path("value_frequencies")).count()
+    assert written == sum(value_frequencies(piece, nonblank=True).count() for piece in pieces)
+    got = sp.frequencies()
+    want = value_frequencies(items(spark), nonblank=True).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
