@@ -182,3 +182,12 @@ def test_number_columns_are_read_only_for_phrases_that_start_with_a_number(spark
     assert Vocabulary(words, ontologies(spark)).relevant_columns(feed) == ["shade"]
     numbered = Vocabulary(words.withColumn("pref_label", F.lit("5 star")), ontologies(spark))
     assert numbered.relevant_columns(feed) == ["code", "shade"]
+
+
+def test_cells_of_repeating_columns_are_counted_before_they_are_looked_at(spark):
+    vocab = Vocabulary(concepts(spark), ontologies(spark))
+    feed = spark.range(100).select(
+        F.lit("zzz").alias("status"), F.concat(F.lit("zzz "), F.col("id")).alias("note"),
+        F.lit("1").alias("processing_dttm"))
+    counted = value_frequencies(feed, nonblank=True, cells=vocab.relevant_cells(feed))
+    assert [(r.field_name, r.frequency) for r in counted.collect()] == [("status", 100)]
